@@ -85,3 +85,21 @@ def normalise_clean_lines(clean: DataFrame) -> DataFrame:
 def timed(ticks: DataFrame) -> DataFrame:
     """Only lines with a known event time; the others cannot fall in a bar."""
     return ticks.where(F.col("ts").isNotNull())
+
+
+def typed_raw_lines(raw: DataFrame) -> DataFrame:
+    """Distinct raw lines of every type (``M`` included) with token, time, day and stream."""
+    lines = distinct_raw_lines(
+        raw.select(*RAW_LINE_KEY, "seq", "msg_type", "c3", "c4", "price", "qty", "ts_ns")
+    )
+    typed = lines.select(
+        *RAW_LINE_KEY,
+        "seq",
+        "msg_type",
+        tick_token().alias("token"),
+        tick_side().alias("side"),
+        "price",
+        "qty",
+        decode_ns_since_1980("ts_ns").alias("ts"),
+    )
+    return with_file_keys(typed)
