@@ -125,12 +125,17 @@ def order_counts(groups: DataFrame, master: DataFrame, side: str) -> DataFrame:
     return orders.select("trade_date", "stream_id", "bucket", "token", "symbol", column)
 
 
-def cross_stream_bars(groups: DataFrame, master: DataFrame) -> DataFrame:
-    """Bars per day, bucket and token merged over every stream file of the day.
+MERGED_COLUMNS = [
+    "trade_date", "bucket", "token", "symbol", "row_count", "sum_qty", "qty_weighted_price",
+    "row_count_buy", "row_count_sell", "n_streams",
+]
+
 
-    Partial bars of one instrument split across streams are merged exactly
-    (sums of counts, quantity and notional).  A merged bar is closed only when
-    every file of the day has moved past its bucket.
+def merge_streams(groups: DataFrame, master: DataFrame) -> DataFrame:
+    """Merge partial bars of one day, bucket and token over every stream file.
+
+    Counts, quantity and notional are summed exactly; the three-count rule
+    applies to the totals; ``n_streams`` counts the files that contributed.
     """
     contributes = (F.col("row_count") + F.col("row_count_buy") + F.col("row_count_sell")) > 0
     merged = groups.where(F.col("token").isNotNull()).groupBy("trade_date", "bucket", "token").agg(
@@ -144,12 +149,18 @@ def cross_stream_bars(groups: DataFrame, master: DataFrame) -> DataFrame:
     complete = merged.where(
         (F.col("row_count") >= 1) & (F.col("row_count_buy") >= 1) & (F.col("row_count_sell") >= 1)
     )
+    return with_vwap(name_tokens(complete, master)).select(*MERGED_COLUMNS)
+
+
+def cross_stream_bars(groups: DataFrame, master: DataFrame) -> DataFrame:
+    """Bars per day, bucket and token merged over every stream file of the day.
+
+    A merged bar is closed only when every file of the day has moved past its
+    bucket.
+    """
     day_front = latest_buckets(groups).groupBy("trade_date").agg(F.min("latest_bucket").alias("day_front"))
-    bars = join_dimension(with_vwap(name_tokens(complete, master)), day_front, "trade_date")
-    return bars.where(F.col("bucket") < F.col("day_front")).select(
-        "trade_date", "bucket", "token", "symbol", "row_count", "sum_qty", "qty_weighted_price",
-        "row_count_buy", "row_count_sell", "n_streams",
-    )
+    bars = join_dimension(merge_streams(groups, master), day_front, "trade_date")
+    return bars.where(F.col("bucket") < F.col("day_front")).select(*MERGED_COLUMNS)
 
 
 def first_bars(bars: DataFrame, n: int = 3) -> DataFrame:

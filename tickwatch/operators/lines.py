@@ -61,8 +61,8 @@ def normalise_raw_lines(raw: DataFrame) -> DataFrame:
     return with_file_keys(ticks).select(*TICK_COLUMNS, "src_seq")
 
 
-def normalise_clean_lines(clean: DataFrame) -> DataFrame:
-    """Cleansed dump lines as typed ticks: one row per ``(source_file, seq)``.
+def typed_clean_lines(clean: DataFrame) -> DataFrame:
+    """Cleansed dump lines as typed ticks, copies not yet removed.
 
     The text time is parsed (fraction cut to microseconds, bad text is NULL),
     the token is read from ``c4`` for trades and ``c3`` otherwise, and the side
@@ -78,10 +78,14 @@ def normalise_clean_lines(clean: DataFrame) -> DataFrame:
         "qty",
         parse_tick_text_time("ts").alias("ts"),
     )
-    ticks = ticks.dropDuplicates(CLEAN_LINE_KEY)
     return with_file_keys(ticks).select(*TICK_COLUMNS)
 
 
+def normalise_clean_lines(clean: DataFrame) -> DataFrame:
+    """Cleansed dump lines as typed ticks: one row per ``(source_file, seq)``."""
+    return typed_clean_lines(clean).dropDuplicates(CLEAN_LINE_KEY)
+
+
 def timed(ticks: DataFrame) -> DataFrame:
     """Only lines with a known event time; the others cannot fall in a bar."""
     return ticks.where(F.col("ts").isNotNull())

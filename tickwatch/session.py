@@ -82,3 +82,34 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one run of one job."""
     return os.path.join(shared_dir(spark), "tickwatch", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tickwatch`` importable by Python workers (needed by its pandas functions).
+
+    The package is zipped once per application into the shared folder and
+    added with ``addPyFile``, which distributes it to every executor.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    shared = shared_dir(spark)
+    # The archive is written where the driver can write files directly; Spark
+    # then serves it to the executors.
+    base = shared[len("file:"):] if shared.startswith("file:") else tempfile.mkdtemp(prefix="tickwatch-code-")
+    target = os.path.join(base, "tickwatch", f"package-{uuid.uuid4().hex[:12]}", "tickwatch.zip")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(root, name)
+                    archive.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

@@ -1,0 +1,219 @@
+"""Per-file event-time clock for streaming bars.
+
+Each dump file (one stream of one day) keeps its own clock: the newest bucket
+among its lines so far.  Lines of a file arrive in sequence order, in any
+split across micro-batches.  A line whose bucket is older than the clock is
+late and counts nowhere; every other line moves the clock forward, whatever
+its type or token.  When the clock moves, every bar of an older bucket is
+closed and emitted exactly once.
+
+Spark's own watermark is one value for the whole query, updated between
+micro-batches, so a fast stream would make a slow stream's lines late and
+lines within one batch could not be judged in order.  The clock is therefore
+kept per file with ``applyInPandasWithState``.  Its state is small and
+bounded: the clock, the last sequence number (copies of a line already seen
+are skipped), and the open bars of the newest bucket, one per instrument.
+Each call handles one file's lines of one micro-batch, so its size is bounded
+by the trigger's batch size.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tickwatch.functions import check_width
+from tickwatch.functions.numeric import NOTIONAL_TYPE
+
+# Rows the clock emits: closed partial bars, late lines, and the file's clock after each batch.
+CLOCK_OUTPUT_SCHEMA = (
+    "kind string, source_file string, trade_date date, stream_id int, bucket timestamp, token long, "
+    "row_count long, sum_qty long, notional string, row_count_buy long, row_count_sell long, "
+    "seq long, msg_type string, ts timestamp, newest_bucket timestamp"
+)
+OUTPUT_COLUMNS = [field.split()[0] for field in CLOCK_OUTPUT_SCHEMA.split(", ")]
+
+CLOCK_STATE_SCHEMA = (
+    "newest long, last_seq long, tokens array<long>, counts array<long>, qtys array<long>, "
+    "notionals array<string>, buys array<long>, sells array<long>, priced array<long>"
+)
+
+INPUT_COLUMNS = ["source_file", "trade_date", "stream_id", "seq", "msg_type", "token", "side", "price", "qty", "ts"]
+
+# Measures of an open or closed bar, in the order they are accumulated.
+MEASURES = ["count", "qty", "notional", "buy", "sell", "priced"]
+
+
+def _micros(ts: pd.Series) -> np.ndarray:
+    return ts.astype("datetime64[us]").astype("int64").to_numpy()
+
+
+def _exact_products(price: np.ndarray, qty: np.ndarray) -> np.ndarray:
+    """Elementwise price * qty without overflow.
+
+    64-bit integers are used when the largest possible sum of the products
+    fits; otherwise the products are Python integers, which do not overflow.
+    """
+    bound = int(np.abs(price).max(initial=0)) * int(np.abs(qty).max(initial=0)) * max(len(price), 1)
+    if bound < 2**63:
+        return price * qty
+    return np.array([int(p) * int(q) for p, q in zip(price, qty)], dtype=object)
+
+
+def _aggregate(on_time: pd.DataFrame) -> pd.DataFrame:
+    """Sums per (bucket, token) of one batch's on-time lines with a readable token."""
+    lines = on_time[on_time["token"].notna()]
+    is_trade = (lines["msg_type"] == "T").to_numpy()
+    is_new = (lines["msg_type"] == "N").to_numpy()
+    side = lines["side"].to_numpy()
+    has_price = lines["price"].notna().to_numpy()
+    has_qty = lines["qty"].notna().to_numpy()
+    priced = is_trade & has_price & has_qty
+    price = np.where(priced, lines["price"].fillna(0).to_numpy(), 0).astype("int64")
+    qty = np.where(is_trade & has_qty, lines["qty"].fillna(0).to_numpy(), 0).astype("int64")
+    notional = _exact_products(price, qty)
+    frame = pd.DataFrame(
+        {
+            "bucket": lines["bucket"].to_numpy(),
+            "token": lines["token"].astype("int64").to_numpy(),
+            "count": is_trade.astype("int64"),
+            "qty": qty,
+            "notional": notional,
+            "buy": (is_new & (side == "B")).astype("int64"),
+            "sell": (is_new & (side == "S")).astype("int64"),
+            "priced": priced.astype("int64"),
+        }
+    )
+    return frame.groupby(["bucket", "token"], sort=False).sum().reset_index()
+
+
+def make_clock(width: int):
+    """The per-file state function for bars of ``width`` minutes."""
+    check_width(width)
+    step = width * 60_000_000
+
+    def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        source_file = key[0]
+        open_bars: dict[int, list] = {}
+        newest = last_seq = None
+        if state.exists:
+            newest, last_seq, tokens, *measures = state.get
+            for i, token in enumerate(tokens):
+                open_bars[token] = [int(m[i]) for m in measures]
+
+        lines = pd.concat(list(batches), ignore_index=True)
+        lines = lines.drop_duplicates("seq").sort_values("seq", kind="stable")
+        if last_seq is not None:
+            lines = lines[lines["seq"] > last_seq]
+        if lines.empty:
+            return
+        trade_date, stream_id = lines["trade_date"].iloc[0], lines["stream_id"].iloc[0]
+        buckets = _micros(lines["ts"])
+        buckets = buckets - np.mod(buckets, step)
+        # The newest bucket among earlier lines of the file, this batch included.
+        prior = np.concatenate([[np.iinfo(np.int64).min], np.maximum.accumulate(buckets)[:-1]])
+        if newest is not None:
+            prior = np.maximum(prior, newest)
+        late = buckets < prior
+        out = []
+
+        if late.any():
+            dropped = lines[late]
+            out.append(
+                pd.DataFrame(
+                    {
+                        "kind": "late",
+                        "source_file": source_file,
+                        "trade_date": trade_date,
+                        "stream_id": stream_id,
+                        "bucket": pd.to_datetime(buckets[late], unit="us"),
+                        "token": dropped["token"].to_numpy(),
+                        "seq": dropped["seq"].to_numpy(),
+                        "msg_type": dropped["msg_type"].to_numpy(),
+                        "ts": dropped["ts"].to_numpy(),
+                        "newest_bucket": pd.to_datetime(prior[late], unit="us"),
+                    }
+                )
+            )
+
+        on_time = lines[~late].assign(bucket=buckets[~late])
+        clock = int(on_time["bucket"].max()) if not on_time.empty else newest
+        if newest is not None:
+            clock = max(clock, newest)
+
+        bars: dict[tuple[int, int], list] = {(newest, t): v for t, v in open_bars.items()}
+        for row in _aggregate(on_time).itertuples(index=False):
+            acc = bars.setdefault((int(row.bucket), int(row.token)), [0] * len(MEASURES))
+            for i, name in enumerate(MEASURES):
+                acc[i] += int(getattr(row, name))
+
+        closed = [(b, t, v) for (b, t), v in bars.items() if b < clock]
+        still_open = {t: v for (b, t), v in bars.items() if b == clock}
+        if closed:
+            out.append(
+                pd.DataFrame(
+                    {
+                        "kind": "bar",
+                        "source_file": source_file,
+                        "trade_date": trade_date,
+                        "stream_id": stream_id,
+                        "bucket": pd.to_datetime([b for b, _, _ in closed], unit="us"),
+                        "token": [t for _, t, _ in closed],
+                        "row_count": [v[0] for _, _, v in closed],
+                        "sum_qty": [v[1] for _, _, v in closed],
+                        "notional": [str(v[2]) if v[5] else None for _, _, v in closed],
+                        "row_count_buy": [v[3] for _, _, v in closed],
+                        "row_count_sell": [v[4] for _, _, v in closed],
+                    }
+                )
+            )
+        out.append(
+            pd.DataFrame(
+                {
+                    "kind": ["clock"],
+                    "source_file": [source_file],
+                    "trade_date": [trade_date],
+                    "stream_id": [stream_id],
+                    "newest_bucket": pd.to_datetime([clock], unit="us"),
+                }
+            )
+        )
+        tokens = sorted(still_open)
+        state.update(
+            (
+                clock,
+                int(lines["seq"].max()),
+                tokens,
+                *[[still_open[t][i] if name != "notional" else str(still_open[t][i]) for t in tokens]
+                  for i, name in enumerate(MEASURES)],
+            )
+        )
+        yield pd.concat(out, ignore_index=True).reindex(columns=OUTPUT_COLUMNS)
+
+    return advance
+
+
+def file_clock(ticks: DataFrame, width: int = 1) -> DataFrame:
+    """Run the per-file clock over a stream of normalised ticks.
+
+    Returns rows of three kinds: ``bar`` (a closed partial bar of one file,
+    bucket and token, with exact notional as text), ``late`` (a dropped line)
+    and ``clock`` (the file's newest bucket after the batch).
+    """
+    timed = ticks.where(F.col("ts").isNotNull()).select(*INPUT_COLUMNS)
+    return timed.groupBy("source_file").applyInPandasWithState(
+        make_clock(width), CLOCK_OUTPUT_SCHEMA, CLOCK_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def closed_partials(clock_rows: DataFrame) -> DataFrame:
+    """The closed partial bars among the clock's rows, with notional as a decimal."""
+    return clock_rows.where(F.col("kind") == "bar").select(
+        "source_file", "trade_date", "stream_id", "bucket", "token", "row_count", "sum_qty",
+        F.col("notional").cast(NOTIONAL_TYPE).alias("notional"), "row_count_buy", "row_count_sell",
+    )
