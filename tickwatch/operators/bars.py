@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickwatch.functions import bucket_start, check_width, floor_div, notional
 from tickwatch.functions.numeric import NOTIONAL_TYPE
 from tickwatch.operators.dimensions import usable_token_master
-from tickwatch.operators.joins import join_dimension
+from tickwatch.operators.joins import join_dimension, join_per_file
 from tickwatch.operators.lines import timed
 from tickwatch.schemas import BAR_COLUMNS
 
@@ -87,7 +87,7 @@ def latest_buckets(groups: DataFrame) -> DataFrame:
 def closed_bars(groups: DataFrame, master: DataFrame) -> DataFrame:
     """Bars older than their file's newest bucket, which may still be filling."""
     latest = latest_buckets(groups).select("source_file", "latest_bucket")
-    bars = join_dimension(complete_bars(groups, master), latest, "source_file")
+    bars = join_per_file(complete_bars(groups, master), latest, "source_file")
     return bars.where(F.col("bucket") < F.col("latest_bucket")).drop("latest_bucket")
 
 
@@ -96,7 +96,7 @@ def closed_bars_per_class(groups: DataFrame, master: DataFrame) -> DataFrame:
     latest = latest_buckets(groups).select(
         "source_file", "latest_trade_bucket", "latest_buy_bucket", "latest_sell_bucket"
     )
-    bars = join_dimension(complete_bars(groups, master), latest, "source_file")
+    bars = join_per_file(complete_bars(groups, master), latest, "source_file")
     closed = (
         (F.col("bucket") < F.col("latest_trade_bucket"))
         & (F.col("bucket") < F.col("latest_buy_bucket"))
@@ -159,7 +159,7 @@ def cross_stream_bars(groups: DataFrame, master: DataFrame) -> DataFrame:
     bucket.
     """
     day_front = latest_buckets(groups).groupBy("trade_date").agg(F.min("latest_bucket").alias("day_front"))
-    bars = join_dimension(merge_streams(groups, master), day_front, "trade_date")
+    bars = join_per_file(merge_streams(groups, master), day_front, "trade_date")
     return bars.where(F.col("bucket") < F.col("day_front")).select(*MERGED_COLUMNS)
 
 

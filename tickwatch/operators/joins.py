@@ -30,3 +30,13 @@ def join_dimension(
     """Join a fact table to a dimension, broadcasting the dimension when it is small enough."""
     side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
     return fact.join(side, on=on, how=how)
+
+
+def join_per_file(fact: DataFrame, per_file: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join a table with one row per dump file (or per day), broadcast without a check.
+
+    Dump files are one per stream and trading day, so such a table has a few
+    rows per day of history: its bound is proven by construction, and checking
+    it would cost a scan of the ticks it is derived from.
+    """
+    return fact.join(F.broadcast(per_file), on=on, how=how)

@@ -34,8 +34,13 @@ def with_file_keys(df: DataFrame) -> DataFrame:
 
 
 def distinct_raw_lines(raw: DataFrame) -> DataFrame:
-    """One row per raw line ``(source_file, src_seq)``; copies count once."""
-    return raw.dropDuplicates(RAW_LINE_KEY)
+    """One row per raw line ``(source_file, src_seq)``; copies count once.
+
+    Copies are exact, so removing identical rows removes them.  Unlike
+    ``dropDuplicates`` this is a plain hash aggregate, and Spark can drop it
+    below aggregates that ignore duplicates (such as a maximum).
+    """
+    return raw.distinct()
 
 
 def cleanse_raw_lines(raw: DataFrame) -> DataFrame:
@@ -82,8 +87,11 @@ def typed_clean_lines(clean: DataFrame) -> DataFrame:
 
 
 def normalise_clean_lines(clean: DataFrame) -> DataFrame:
-    """Cleansed dump lines as typed ticks: one row per ``(source_file, seq)``."""
-    return typed_clean_lines(clean).dropDuplicates(CLEAN_LINE_KEY)
+    """Cleansed dump lines as typed ticks: one row per ``(source_file, seq)``.
+
+    Copies are exact, so removing identical typed rows removes them.
+    """
+    return typed_clean_lines(clean).distinct()
 
 
 def timed(ticks: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.functions import decode_ns_since_1980, file_stream_id, file_trade_date
-from tickwatch.operators.joins import join_dimension
+from tickwatch.operators.joins import join_per_file
 from tickwatch.operators.lines import distinct_raw_lines
 from tickwatch.operators.ordering import prior_max
 
@@ -75,7 +75,7 @@ def incremental_extract(raw: DataFrame, increments: DataFrame, as_of: str) -> Da
     """Distinct lines of each file past its replication cursor as of a time (0 when never fetched)."""
     cursors = replication_cursors(increments, as_of)
     lines = distinct_raw_lines(raw.select(*RAW_EXTRACT_COLUMNS))
-    joined = join_dimension(lines, cursors, "source_file", "left")
+    joined = join_per_file(lines, cursors, "source_file", "left")
     return joined.where(F.col("src_seq") > F.coalesce(F.col("last_seq"), F.lit(0))).select(*RAW_EXTRACT_COLUMNS)
 
 
