@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwatch.operators import bars as br
 from tickwatch.operators import calendar as cal
 from tickwatch.operators import dimensions as dm
 from tickwatch.operators import history as hs
+from tickwatch.operators import lateness
 from tickwatch.operators import quality as qa
 from tickwatch.operators import replication as rp
 from tickwatch.operators.alerts import surge_alerts
@@ -167,3 +169,15 @@ def expired_partitions(spark: SparkSession, tables_dir: str, as_of: str = EXPIRE
     """Replica partitions older than the retention window, with their lines."""
     return rp.partitions_to_expire(_t(spark, tables_dir, "raw_ticks"), as_of, keep_days)
 
+
+
+def late_ticks_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines a per-file streaming clock drops as late, found in one batch pass."""
+    return lateness.late_lines(normalise_clean_lines(_t(spark, tables_dir, "clean_ticks")), 1)
+
+
+def closed_bars_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The streaming job's closed one-minute bars, rebuilt in one batch pass (late lines left out)."""
+    ticks = lateness.on_time_lines(normalise_clean_lines(_t(spark, tables_dir, "clean_ticks")), 1)
+    closed = br.closed_bars(br.bar_groups(ticks, 1), _t(spark, tables_dir, "token_master"))
+    return br.report_bars(closed)
