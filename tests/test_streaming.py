@@ -16,7 +16,7 @@ from tickwatch.operators.lines import normalise_clean_lines
 from tickwatch.plans.runs import fresh_database
 from tickwatch.session import shared_dir
 from tickwatch.streaming import jobs as sj
-from tickwatch.streaming.clock import INPUT_COLUMNS, make_clock
+from tickwatch.streaming.clock import INPUT_COLUMNS, OUTPUT_COLUMNS, make_clock
 
 from test_cases import CLEAN, FILE, G1
 
@@ -130,9 +130,6 @@ def test_stream_restart_and_replay(spark):
     # Replaying the last batch through the sink writes the same partitions again.
     last = history.agg(F.max("batch_id")).first()[0]
     before = history.count()
-    replay = spark.table(f"{database}.partial_bars").where(F.col("batch_id") == last).drop("batch_id")
-    replay = replay.withColumns({"kind": F.lit("bar"), "notional": F.col("notional").cast("string")})
-    for name in ["seq", "msg_type", "ts", "newest_bucket"]:
-        replay = replay.withColumn(name, F.lit(None).cast({"seq": "long", "msg_type": "string"}.get(name, "timestamp")))
-    sink(replay, last)
+    replay = spark.table(f"{database}.clock_log").where(F.col("batch_id") == last).drop("batch_id")
+    sink(replay.select(*OUTPUT_COLUMNS), last)
     assert spark.table(f"{database}.bar_history").count() == before

@@ -73,7 +73,7 @@ def usable_baseline(baseline: DataFrame) -> DataFrame:
     rows = baseline.select(
         canonical_symbol("stock").alias("symbol"), "normean_quantity", "normean_trd"
     ).where(F.col("symbol").isNotNull())
-    distinct_rows = rows.dropDuplicates(["symbol", "normean_quantity", "normean_trd"])
+    distinct_rows = rows.distinct()
     per_stock = distinct_rows.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.first("normean_quantity").alias("normean_quantity"),
@@ -85,9 +85,7 @@ def usable_baseline(baseline: DataFrame) -> DataFrame:
 def baseline_conflicts(baseline: DataFrame) -> DataFrame:
     """Canonical stocks stated by two or more different rows."""
     rows = baseline.select(canonical_symbol("stock").alias("symbol"), "normean_quantity", "normean_trd")
-    distinct_rows = rows.where(F.col("symbol").isNotNull()).dropDuplicates(
-        ["symbol", "normean_quantity", "normean_trd"]
-    )
+    distinct_rows = rows.where(F.col("symbol").isNotNull()).distinct()
     return distinct_rows.groupBy("symbol").count().where(F.col("count") > 1).select("symbol")
 
 

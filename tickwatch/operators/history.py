@@ -15,12 +15,12 @@ from tickwatch.functions import canonical_symbol, floor_div
 from tickwatch.operators import alerts as al
 from tickwatch.schemas import ALERT_LOG_COLUMNS, BAR_LOG_COLUMNS
 
-LOG_ROW_KEY = ["bucket", "token", "stream_id", "batch_id"]
-
-
 def distinct_log_rows(log: DataFrame) -> DataFrame:
-    """One row per ``(bucket, token, stream_id, batch_id)``; replayed copies count once."""
-    return log.dropDuplicates(LOG_ROW_KEY)
+    """One row per ``(bucket, token, stream_id, batch_id)``; replayed copies count once.
+
+    Rows sharing that key are exact copies, so a hash ``distinct`` removes them.
+    """
+    return log.distinct()
 
 
 def merge_bar_log(bar_log: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def merge_bar_log(bar_log: DataFrame) -> DataFrame:
 
 def bar_log_replays(bar_log: DataFrame) -> DataFrame:
     """Per day and stream: rows, distinct rows, bars, and bars split over several batches."""
-    per_row = bar_log.groupBy("trade_date", "stream_id", *LOG_ROW_KEY[:2], "batch_id").agg(
+    per_row = bar_log.groupBy("trade_date", "stream_id", "bucket", "token", "batch_id").agg(
         F.count(F.lit(1)).alias("copies")
     )
     per_bar = per_row.groupBy("trade_date", "stream_id", "bucket", "token").agg(

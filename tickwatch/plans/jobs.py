@@ -169,20 +169,24 @@ def replicate_and_cleanse(
 ) -> DataFrame:
     """Replicate raw lines, cleanse them into the clean tick table, record marks, expire old raw data.
 
-    Steps: append new lines to the raw replica (a line already stored is not
-    stored again); cleanse the day/stream partitions that received lines;
-    record per-file high-water marks of complete lines; drop raw partitions
-    more than ``keep_days`` days older than the newest day.  Clean ticks are
-    kept.  Returns the clean tick table.
+    Steps: append new lines to the raw replica and their cleansed form to the
+    clean tick table (a line already stored is not stored again, so a run
+    only adds what is new); record per-file high-water marks of complete
+    lines; drop raw partitions more than ``keep_days`` days older than the
+    newest day.  Clean ticks are kept.  Returns the clean tick table.
     """
     replica = f"{database}.raw_replica"
     keyed = raw.withColumns({"trade_date": file_trade_date("source_file"), "stream_id": file_stream_id("source_file")})
     tb.append_new_rows(keyed.select(*RAW_REPLICA_COLUMNS), replica, ["source_file", "src_seq"], ["trade_date", "stream_id"])
+    clean = cleanse_raw_lines(keyed).withColumns(
+        {"trade_date": file_trade_date("source_file"), "stream_id": file_stream_id("source_file")}
+    )
+    clean_table = f"{database}.clean_ticks"
+    tb.append_new_rows(clean.select(*CLEAN_TABLE_COLUMNS), clean_table, ["source_file", "src_seq"], ["trade_date", "stream_id"])
     touched = keyed.select("trade_date", "stream_id").distinct()
+    # One row per day and stream touched by this run.
     stored = spark.table(replica).join(F.broadcast(touched), ["trade_date", "stream_id"], "left_semi")
-    clean_table = cleanse_into(stored, database)
-    marks = rp.high_water_marks(stored)
-    tb.overwrite_partitions(marks, f"{database}.replica_marks", ["trade_date"])
+    tb.overwrite_partitions(rp.high_water_marks(stored), f"{database}.replica_marks", ["trade_date"])
     expire_raw_partitions(spark, replica, keep_days)
     return spark.table(clean_table).select(
         "source_file", "trade_date", "stream_id", "seq", "msg_type", "c2", "c3", "c4", "price", "qty", "ts", "src_seq"

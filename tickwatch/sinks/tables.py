@@ -62,16 +62,39 @@ def replace_table(df: DataFrame, table: str, partition_cols: list[str] | None =
     writer.saveAsTable(table)
 
 
+def touched_partitions(df: DataFrame, partition_cols: list[str]) -> F.Column:
+    """A filter selecting the stored partitions that ``df`` has rows for.
+
+    The list of partitions is one row per day and stream, a bounded handful,
+    so it is brought to the driver and written into the filter, which prunes
+    the stored table's scan to those partitions.
+    """
+    keys = [tuple(row) for row in df.select(*partition_cols).distinct().collect()]
+    if not keys:
+        return F.lit(False)
+    condition = None
+    for key in keys:
+        match = None
+        for col, value in zip(partition_cols, key):
+            term = F.col(col).isNull() if value is None else F.col(col) == F.lit(value)
+            match = term if match is None else match & term
+        condition = match if condition is None else condition | match
+    return condition
+
+
 def append_new_rows(df: DataFrame, table: str, key: list[str], partition_cols: list[str]) -> None:
     """Append rows whose ``key`` is not stored yet; copies within ``df`` count once.
 
-    Re-appending the same rows adds nothing.  The anti join reads only the
-    key columns of the stored table.
+    Rows sharing a key must be exact copies (as replicated dump lines are), so
+    a hash ``distinct`` removes them.  Re-appending the same rows adds nothing.
+    The key must determine the partition (as a file name determines its day
+    and stream), so the anti join reads only the key columns of the partitions
+    ``df`` touches.
     """
     spark = df.sparkSession
-    fresh = df.dropDuplicates(key)
+    fresh = df.distinct()
     if table_exists(spark, table):
-        stored = spark.table(table).select(*key)
+        stored = spark.table(table).where(touched_partitions(fresh, partition_cols)).select(*key)
         fresh = fresh.join(stored, key, "left_anti")
         columns = spark.table(table).columns
         fresh.select(*columns).write.insertInto(table, overwrite=False)

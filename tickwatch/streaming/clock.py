@@ -211,9 +211,9 @@ def file_clock(ticks: DataFrame, width: int = 1) -> DataFrame:
     )
 
 
-def closed_partials(clock_rows: DataFrame) -> DataFrame:
+def closed_partials(clock_rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """The closed partial bars among the clock's rows, with notional as a decimal."""
     return clock_rows.where(F.col("kind") == "bar").select(
         "source_file", "trade_date", "stream_id", "bucket", "token", "row_count", "sum_qty",
-        F.col("notional").cast(NOTIONAL_TYPE).alias("notional"), "row_count_buy", "row_count_sell",
+        F.col("notional").cast(NOTIONAL_TYPE).alias("notional"), "row_count_buy", "row_count_sell", *(extra or []),
     )
