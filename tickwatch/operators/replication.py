@@ -150,21 +150,38 @@ def replication_gaps(raw: DataFrame, increments: DataFrame) -> DataFrame:
     )
 
 
+# Line numbers per piece when a fetched range is expanded into its lines.
+RANGE_PIECE = 1 << 16
+
+
+def range_lines(ranges: DataFrame, start: str, end: str, piece: int = RANGE_PIECE) -> DataFrame:
+    """Expand each ``(start, end]`` range into one row per line number, as ``src_seq``.
+
+    A range is first cut into pieces of at most ``piece`` numbers, and the
+    pieces are spread over tasks before they are expanded, so one very large
+    range is not expanded by a single task.
+    """
+    first = F.col(start) + 1
+    starts = F.sequence(first, F.col(end), F.lit(piece).cast("long"))
+    pieces = ranges.where(F.col(end) > F.col(start)).withColumn("_piece", F.explode(starts))
+    pieces = pieces.repartition(pieces.sparkSession.sparkContext.defaultParallelism)
+    piece_end = F.least(F.col("_piece") + F.lit(piece - 1), F.col(end))
+    return pieces.withColumn("src_seq", F.explode(F.sequence(F.col("_piece"), piece_end))).drop("_piece")
+
+
 def replication_lag(raw: DataFrame, increments: DataFrame) -> DataFrame:
     """Per file: how long after the newest event time each successful fetch brought its lines.
 
-    Lines are matched to their fetch through the line range; the increment log
-    is joined on file with a range condition only after lines are reduced to
-    ``(file, src_seq, event time)``, and each increment is bounded by its range.
+    A fetch's lines are those of its file with ``src_seq`` in its range; the
+    ranges are expanded into line keys (``range_lines``) and joined on equality,
+    which is linear in the lines fetched.
     """
     lines = distinct_raw_lines(raw.where(F.col("ts_ns").isNotNull()).select("source_file", "src_seq", "ts_ns"))
     lines = lines.withColumn("event_ts", decode_ns_since_1980("ts_ns"))
     ok = increments.where(F.col("status") == "ok").select(
         "source_file", "increment_no", "start_seq", "end_seq", "fetched_at"
     )
-    # Every line number of a fetched range maps to that fetch: expand the
-    # increments into (file, src_seq) keys so that the lines join on equality.
-    keyed = ok.withColumn("src_seq", F.explode(F.sequence(F.col("start_seq") + 1, F.col("end_seq"))))
+    keyed = range_lines(ok, "start_seq", "end_seq")
     matched = lines.join(keyed, ["source_file", "src_seq"])
     per_increment = matched.groupBy("source_file", "increment_no", "start_seq", "end_seq", "fetched_at").agg(
         F.max("event_ts").alias("latest_event")
