@@ -133,3 +133,32 @@ def test_stream_restart_and_replay(spark):
     replay = spark.table(f"{database}.clock_log").where(F.col("batch_id") == last).drop("batch_id")
     sink(replay.select(*OUTPUT_COLUMNS), last)
     assert spark.table(f"{database}.bar_history").count() == before
+
+
+def test_slow_stream_holds_merged_bars_back(spark):
+    master = usable_token_master(
+        spark.createDataFrame([(101, "AAA", "EQ"), (102, "BBB", "EQ")], "token long, symbol string, series string")
+    )
+    base = os.path.join(shared_dir(spark), "tests", uuid.uuid4().hex)
+    landing, checkpoint = f"{base}/landing", f"{base}/checkpoint"
+    database = fresh_database(spark, "test_merge")
+    sink = sj.BarBatchSink(database, master, merge_streams=True, expected_streams=2)
+    land(spark, landing, G1)
+    sj.start_bar_stream(spark, landing, checkpoint, sink).awaitTermination()
+    # Only one of the day's two streams has been seen: nothing is merged yet.
+    assert not spark.catalog.tableExists(f"{database}.merged_bars") or spark.table(f"{database}.merged_bars").count() == 0
+    second = "DUMP_20201030_073002.csv_Clean"
+    slow = [
+        (1, "T", "1", "2", "101", 1010, 3, "2020-10-30 09:15:05", second),
+        (2, "N", "3", "101", "B", 1010, 1, "2020-10-30 09:15:06", second),
+        (3, "N", "4", "101", "S", 1010, 1, "2020-10-30 09:15:07", second),
+        (4, "X", "4", "101", "S", 1010, 1, "2020-10-30 09:18:00", second),
+    ]
+    spark.createDataFrame(slow, CLEAN).coalesce(1).write.mode("append").parquet(landing)
+    sj.start_bar_stream(spark, landing, checkpoint, sink).awaitTermination()
+    merged = sorted(
+        (r.bucket.minute, r.row_count, r.sum_qty, r.qty_weighted_price, r.row_count_buy, r.row_count_sell, r.n_streams)
+        for r in spark.table(f"{database}.merged_bars").collect()
+    )
+    # 09:15: 7012 + 3030 over 10 shares; 09:16 from the first stream only.
+    assert merged == [(15, 3, 10, 1004, 3, 2, 2), (16, 1, 2, 1005, 1, 1, 1)]
