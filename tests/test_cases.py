@@ -149,6 +149,10 @@ def test_incremental_extract_past_cursor(spark):
     early = rp.incremental_extract(raw, increments, "2020-10-30 09:30:00")
     assert sorted(r.src_seq for r in early.collect()) == [2, 3, 4]
     assert rp.incremental_extract(raw, increments, "2020-10-30 12:00:00").count() == 0
+    # A half-written last line (no quantity yet) stays for the next fetch.
+    torn = spark.createDataFrame(G2 + [(5, "0", "0", "0", 5, "T", 1288516561000000000, "1", "2", None, None, None, RAW_FILE)], RAW)
+    whole = rp.incremental_extract(torn, increments, "2020-10-30 09:30:00", complete_only=True)
+    assert sorted(r.src_seq for r in whole.collect()) == [2, 3, 4]
 
 
 def test_gaps_and_failed_fetches(spark):

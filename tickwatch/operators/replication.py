@@ -71,12 +71,21 @@ def replication_cursors(increments: DataFrame, as_of: str) -> DataFrame:
     return ok.groupBy("source_file").agg(F.max("end_seq").alias("last_seq"))
 
 
-def incremental_extract(raw: DataFrame, increments: DataFrame, as_of: str) -> DataFrame:
-    """Distinct lines of each file past its replication cursor as of a time (0 when never fetched)."""
+def incremental_extract(raw: DataFrame, increments: DataFrame, as_of: str, complete_only: bool = False) -> DataFrame:
+    """Distinct lines of each file past its replication cursor as of a time (0 when never fetched).
+
+    With ``complete_only`` the extract stops at the file's last complete line
+    (price and quantity present), so a half-written tail is fetched again by
+    the next increment instead of being passed on.
+    """
     cursors = replication_cursors(increments, as_of)
     lines = distinct_raw_lines(raw.select(*RAW_EXTRACT_COLUMNS))
     joined = join_per_file(lines, cursors, "source_file", "left")
-    return joined.where(F.col("src_seq") > F.coalesce(F.col("last_seq"), F.lit(0))).select(*RAW_EXTRACT_COLUMNS)
+    extract = joined.where(F.col("src_seq") > F.coalesce(F.col("last_seq"), F.lit(0)))
+    if complete_only:
+        marks = high_water_marks(raw).select("source_file", "max_src_seq")
+        extract = join_per_file(extract, marks, "source_file").where(F.col("src_seq") <= F.col("max_src_seq"))
+    return extract.select(*RAW_EXTRACT_COLUMNS)
 
 
 def sequence_gaps(raw: DataFrame) -> DataFrame:
