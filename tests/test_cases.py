@@ -24,7 +24,7 @@ CLEAN = "seq long, msg_type string, c2 string, c3 string, c4 string, price long,
 FILE = "DUMP_20201030_073001.csv_Clean"
 
 # Cleansed lines of one file: orders and trades of tokens 101 and 102, then a cancel.
-G1 = [
+BOOK_LINES = [
     (1, "N", "9001", "101", "B", 1000, 10, "2020-10-30 09:15:01"),
     (2, "N", "9002", "101", "S", 1010, 5, "2020-10-30 09:15:02"),
     (3, "T", "9001", "9002", "101", 1000, 3, "2020-10-30 09:15:10"),
@@ -50,7 +50,7 @@ def master(spark):
 
 @pytest.fixture(scope="module")
 def g1(spark):
-    return normalise_clean_lines(spark.createDataFrame([(*r, FILE) for r in G1], CLEAN))
+    return normalise_clean_lines(spark.createDataFrame([(*r, FILE) for r in BOOK_LINES], CLEAN))
 
 
 def bar_rows(df):
@@ -86,14 +86,14 @@ def test_token_without_sell_order_has_no_bar(g1, master):
 
 
 def test_copies_and_bad_lines(spark, master):
-    rows = [(*r, FILE) for r in G1]
+    rows = [(*r, FILE) for r in BOOK_LINES]
     # A cleansed block written twice, a line with unreadable time, an empty token, a glued field.
     rows += [rows[2], rows[2]]
     rows += [(20, "T", "1", "2", "101", 1000, 1, "not a time", FILE)]
     rows += [(21, "N", "3", "", "B", 1000, 1, "2020-10-30 09:15:30", FILE)]
     rows += [(22, "T", "4", "5", "101,1100,B,99,1", 99, 1, "2020-10-30 09:15:31", FILE)]
     ticks = normalise_clean_lines(spark.createDataFrame(rows, CLEAN))
-    assert ticks.count() == len(G1) + 3
+    assert ticks.count() == len(BOOK_LINES) + 3
     groups = br.bar_groups(ticks, 1)
     assert bar_rows(br.closed_bars(groups, master))[0] == (ts("2020-10-30 09:15:00"), 101, 2, 7, 1001, 2, 1)
 
@@ -120,7 +120,7 @@ RAW = (
     "c4 string, price long, qty long, source_file string"
 )
 RAW_FILE = "DUMP_20201030_073001.DAT"
-G2 = [
+RAW_LINES = [
     (1, "0", "0", "0", 1, "N", 1288516501000000000, "9001", "101", "B", 1000, 10, RAW_FILE),
     (2, "0", "0", "0", 2, "M", 1288516502000000000, "9001", "101", "B", 1001, 10, RAW_FILE),
     (3, "0", "0", "0", 3, "T", 1288516559999999999, "9001", "9002", "101", 1000, 3, RAW_FILE),
@@ -129,7 +129,7 @@ G2 = [
 
 
 def test_cleansing_raw_lines(spark):
-    raw = spark.createDataFrame(G2 + [G2[0]], RAW)
+    raw = spark.createDataFrame(RAW_LINES + [RAW_LINES[0]], RAW)
     clean = cleanse_raw_lines(raw).orderBy("src_seq").collect()
     assert [(r.src_seq, r.ts) for r in clean] == [
         (1, dt.datetime(2020, 10, 30, 9, 15, 1)),
@@ -141,7 +141,7 @@ def test_cleansing_raw_lines(spark):
 
 
 def test_incremental_extract_past_cursor(spark):
-    raw = spark.createDataFrame(G2, RAW)
+    raw = spark.createDataFrame(RAW_LINES, RAW)
     increments = spark.createDataFrame(
         [(RAW_FILE, 1, 0, 1, ts("2020-10-30 09:20:00"), "ok"), (RAW_FILE, 2, 1, 4, ts("2020-10-30 10:00:00"), "ok")],
         "source_file string, increment_no int, start_seq long, end_seq long, fetched_at timestamp, status string",
@@ -150,7 +150,7 @@ def test_incremental_extract_past_cursor(spark):
     assert sorted(r.src_seq for r in early.collect()) == [2, 3, 4]
     assert rp.incremental_extract(raw, increments, "2020-10-30 12:00:00").count() == 0
     # A half-written last line (no quantity yet) stays for the next fetch.
-    torn = spark.createDataFrame(G2 + [(5, "0", "0", "0", 5, "T", 1288516561000000000, "1", "2", None, None, None, RAW_FILE)], RAW)
+    torn = spark.createDataFrame(RAW_LINES + [(5, "0", "0", "0", 5, "T", 1288516561000000000, "1", "2", None, None, None, RAW_FILE)], RAW)
     whole = rp.incremental_extract(torn, increments, "2020-10-30 09:30:00", complete_only=True)
     assert sorted(r.src_seq for r in whole.collect()) == [2, 3, 4]
 
@@ -282,7 +282,7 @@ def test_master_and_baseline_validation(spark):
 
 
 def test_batch_lateness_matches_order(spark, master):
-    rows = [(*r, FILE) for r in G1] + [(13, "T", "1", "2", "101", 1000, 5, "2020-10-30 09:15:45", FILE)]
+    rows = [(*r, FILE) for r in BOOK_LINES] + [(13, "T", "1", "2", "101", 1000, 5, "2020-10-30 09:15:45", FILE)]
     ticks = normalise_clean_lines(spark.createDataFrame(rows, CLEAN))
     late = lt.late_lines(ticks, 1).collect()
     assert [(r.seq, r.bucket, r.newest_bucket) for r in late] == [
@@ -290,7 +290,7 @@ def test_batch_lateness_matches_order(spark, master):
     ]
     on_time = lt.on_time_lines(ticks, 1)
     assert bar_rows(br.closed_bars(br.bar_groups(on_time, 1), master)) == bar_rows(
-        br.closed_bars(br.bar_groups(normalise_clean_lines(spark.createDataFrame([(*r, FILE) for r in G1], CLEAN)), 1), master)
+        br.closed_bars(br.bar_groups(normalise_clean_lines(spark.createDataFrame([(*r, FILE) for r in BOOK_LINES], CLEAN)), 1), master)
     )
 
 

@@ -13,7 +13,7 @@ from tickwatch.operators.lines import normalise_clean_lines, normalise_raw_lines
 from tickwatch.sources.dimension_files import read_baseline_csv, read_holiday_csv, read_token_master_csv
 from tickwatch.sources.dumps import day_glob, read_clean_dumps, read_raw_dumps
 
-from test_cases import G1, G2
+from test_cases import BOOK_LINES, RAW_LINES
 
 
 def write_rows(path, rows):
@@ -24,23 +24,23 @@ def write_rows(path, rows):
 def test_clean_dumps_by_position_and_day(spark, tmp_path):
     folder = tmp_path / "clean"
     folder.mkdir()
-    write_rows(folder / "DUMP_20201030_073001.csv_Clean", G1)
-    write_rows(folder / "DUMP_20201031_073002.csv_Clean", G1[:2])
+    write_rows(folder / "DUMP_20201030_073001.csv_Clean", BOOK_LINES)
+    write_rows(folder / "DUMP_20201031_073002.csv_Clean", BOOK_LINES[:2])
     write_rows(folder / "notes.txt", [("not", "a", "dump")])
     day = read_clean_dumps(spark, str(folder), day_glob("20201030"))
     ticks = normalise_clean_lines(day)
-    assert ticks.count() == len(G1)
+    assert ticks.count() == len(BOOK_LINES)
     assert {(r.trade_date.isoformat(), r.stream_id) for r in ticks.select("trade_date", "stream_id").distinct().collect()} == {
         ("2020-10-30", 1)
     }
     everything = normalise_clean_lines(read_clean_dumps(spark, str(folder)))
-    assert everything.count() == len(G1) + 2
+    assert everything.count() == len(BOOK_LINES) + 2
 
 
 def test_raw_dumps_by_position(spark, tmp_path):
     folder = tmp_path / "raw"
     folder.mkdir()
-    write_rows(folder / "DUMP_20201030_073001.DAT", [r[:12] for r in G2])
+    write_rows(folder / "DUMP_20201030_073001.DAT", [r[:12] for r in RAW_LINES])
     ticks = normalise_raw_lines(read_raw_dumps(spark, str(folder)))
     assert sorted(r.src_seq for r in ticks.collect()) == [1, 3, 4]
 
@@ -59,7 +59,7 @@ def test_header_files_by_name(spark, tmp_path):
 def test_command_line_trade_watch(spark, tmp_path):
     folder = tmp_path / "clean"
     folder.mkdir()
-    write_rows(folder / "DUMP_20201030_073001.csv_Clean", G1)
+    write_rows(folder / "DUMP_20201030_073001.csv_Clean", BOOK_LINES)
     write_rows(tmp_path / "master.csv", [("token", "Symbol"), ("101", "AAA"), ("102", "BBB")])
     write_rows(tmp_path / "baseline.csv", [("Stock", "normean_quantity", "normean_trd"), ("AAA", "375", "375")])
     args = [

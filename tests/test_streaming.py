@@ -18,7 +18,7 @@ from tickwatch.session import shared_dir
 from tickwatch.streaming import jobs as sj
 from tickwatch.streaming.clock import INPUT_COLUMNS, OUTPUT_COLUMNS, make_clock
 
-from test_cases import CLEAN, FILE, G1
+from test_cases import CLEAN, FILE, BOOK_LINES
 
 
 class HeldState:
@@ -41,7 +41,7 @@ class HeldState:
 
 @pytest.fixture(scope="module")
 def g1_lines(spark):
-    df = normalise_clean_lines(spark.createDataFrame([(*r, FILE) for r in G1], CLEAN)).select(*INPUT_COLUMNS)
+    df = normalise_clean_lines(spark.createDataFrame([(*r, FILE) for r in BOOK_LINES], CLEAN)).select(*INPUT_COLUMNS)
     pdf = df.toPandas().sort_values("seq").reset_index(drop=True)
     return pdf
 
@@ -71,7 +71,7 @@ EXPECTED = [
 ]
 
 
-@pytest.mark.parametrize("cut", range(1, len(G1)))
+@pytest.mark.parametrize("cut", range(1, len(BOOK_LINES)))
 def test_any_split_gives_the_same_bars(g1_lines, cut):
     rows = run_clock([g1_lines.iloc[:cut], g1_lines.iloc[cut:]])
     assert closed_bars(rows) == EXPECTED
@@ -120,9 +120,9 @@ def test_stream_restart_and_replay(spark):
     database = fresh_database(spark, "test_stream")
     sink = sj.BarBatchSink(database, master)
     # Stop after seq 5, then resume from the checkpoint.
-    land(spark, landing, G1[:5])
+    land(spark, landing, BOOK_LINES[:5])
     sj.start_bar_stream(spark, landing, checkpoint, sink).awaitTermination()
-    land(spark, landing, G1[5:])
+    land(spark, landing, BOOK_LINES[5:])
     sj.start_bar_stream(spark, landing, checkpoint, sink).awaitTermination()
     history = spark.table(f"{database}.bar_history")
     got = sorted((r.bucket, r.token, r.row_count, r.sum_qty, r.qty_weighted_price) for r in history.collect())
@@ -143,7 +143,7 @@ def test_slow_stream_holds_merged_bars_back(spark):
     landing, checkpoint = f"{base}/landing", f"{base}/checkpoint"
     database = fresh_database(spark, "test_merge")
     sink = sj.BarBatchSink(database, master, merge_streams=True, expected_streams=2)
-    land(spark, landing, G1)
+    land(spark, landing, BOOK_LINES)
     sj.start_bar_stream(spark, landing, checkpoint, sink).awaitTermination()
     # Only one of the day's two streams has been seen: nothing is merged yet.
     assert not spark.catalog.tableExists(f"{database}.merged_bars") or spark.table(f"{database}.merged_bars").count() == 0
