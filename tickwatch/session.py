@@ -113,3 +113,14 @@ def ship_package(spark: SparkSession) -> None:
                     archive.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
+
+
+def require_utc(spark: SparkSession) -> None:
+    """Make the session read and write times in UTC.
+
+    Tick times are exchange wall-clock values stored as UTC timestamps; parsing
+    text times or showing results in another zone would shift them.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        log.warning("setting spark.sql.session.timeZone to UTC (tick times are stored as UTC wall-clock values)")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.schemas import CLEAN_DUMP_SCHEMA, RAW_DUMP_SCHEMA
+from tickwatch.session import require_utc
 
 
 def _read(spark: SparkSession, paths: str | list[str], schema, glob: str | None) -> DataFrame:
+    require_utc(spark)
     reader = spark.read.schema(schema).option("header", "false").option("mode", "PERMISSIVE")
     if glob:
         reader = reader.option("pathGlobFilter", glob)

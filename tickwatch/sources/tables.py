@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwatch.session import require_utc
+
 TABLES = (
     "raw_ticks",
     "clean_ticks",
@@ -29,4 +31,5 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one named table from a folder of Parquet tables."""
+    require_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))
