@@ -40,7 +40,7 @@ class HeldState:
 
 
 @pytest.fixture(scope="module")
-def g1_lines(spark):
+def book_lines(spark):
     df = normalise_clean_lines(spark.createDataFrame([(*r, FILE) for r in BOOK_LINES], CLEAN)).select(*INPUT_COLUMNS)
     pdf = df.toPandas().sort_values("seq").reset_index(drop=True)
     return pdf
@@ -72,13 +72,13 @@ EXPECTED = [
 
 
 @pytest.mark.parametrize("cut", range(1, len(BOOK_LINES)))
-def test_any_split_gives_the_same_bars(g1_lines, cut):
-    rows = run_clock([g1_lines.iloc[:cut], g1_lines.iloc[cut:]])
+def test_any_split_gives_the_same_bars(book_lines, cut):
+    rows = run_clock([book_lines.iloc[:cut], book_lines.iloc[cut:]])
     assert closed_bars(rows) == EXPECTED
 
 
-def test_one_line_per_batch_and_closing_by_cancel(g1_lines):
-    batches = [g1_lines.iloc[i : i + 1] for i in range(len(g1_lines))]
+def test_one_line_per_batch_and_closing_by_cancel(book_lines):
+    batches = [book_lines.iloc[i : i + 1] for i in range(len(book_lines))]
     advance = make_clock(1)
     state = HeldState()
     emitted = []
@@ -90,19 +90,19 @@ def test_one_line_per_batch_and_closing_by_cancel(g1_lines):
     assert sum(emitted, []) == EXPECTED
 
 
-def test_late_tick_counts_nowhere(g1_lines):
-    late = g1_lines.iloc[[2]].copy()
+def test_late_tick_counts_nowhere(book_lines):
+    late = book_lines.iloc[[2]].copy()
     late["seq"] = 13
     late["ts"] = pd.Timestamp("2020-10-30 09:15:45")
-    rows = run_clock([g1_lines, late])
+    rows = run_clock([book_lines, late])
     assert closed_bars(rows) == EXPECTED
     dropped = rows[rows["kind"] == "late"]
     assert dropped["seq"].tolist() == [13]
     assert dropped["newest_bucket"].tolist() == [pd.Timestamp("2020-10-30 09:17")]
 
 
-def test_copies_in_later_batches_are_skipped(g1_lines):
-    rows = run_clock([g1_lines.iloc[:6], g1_lines.iloc[3:8], g1_lines.iloc[7:]])
+def test_copies_in_later_batches_are_skipped(book_lines):
+    rows = run_clock([book_lines.iloc[:6], book_lines.iloc[3:8], book_lines.iloc[7:]])
     assert closed_bars(rows) == EXPECTED
 
 
