@@ -43,3 +43,20 @@ def test_analysis_rerun_leaves_tables_unchanged(spark, data_root):
     assert jobs.trade_watch(spark, ticks, master, baseline, database).count() == first_watch
     assert counts(spark, database, tables) == first
     assert first["bar_history"] > 0
+
+
+def test_partition_overwrite_keeps_other_partitions_in_a_static_session(spark):
+    from tickwatch.sinks import tables as tb
+
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "static")
+    try:
+        database = fresh_database(spark, "test_overwrite")
+        first = spark.createDataFrame([(1, "x"), (2, "y")], "v int, p string")
+        tb.overwrite_partitions(first, f"{database}.t", ["p"])
+        tb.overwrite_partitions(spark.createDataFrame([(3, "x")], "v int, p string"), f"{database}.t", ["p"])
+        assert sorted(tuple(r) for r in spark.table(f"{database}.t").collect()) == [(2, "y"), (3, "x")]
+        assert spark.conf.get(key) == "static"
+    finally:
+        spark.conf.set(key, before)

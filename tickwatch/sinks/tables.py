@@ -50,8 +50,15 @@ def overwrite_partitions(df: DataFrame, table: str, partition_cols: list[str], f
         writer.saveAsTable(table)
         return
     columns = spark.table(table).columns
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.select(*columns).write.insertInto(table, overwrite=True)
+    # insertInto follows the session setting (a write option is ignored), so
+    # dynamic mode is set for this write and the caller's value restored.
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def replace_table(df: DataFrame, table: str, partition_cols: list[str] | None = None) -> None:
