@@ -77,3 +77,30 @@ def test_command_line_trade_watch(spark, tmp_path):
     main(args[:-4] + ["--variant", "2x", "--database", "cli_watch", "--location", str(tmp_path / "db")])
     variant = spark.table("cli_watch.bar_history_per_class")
     assert [r.row_count for r in variant.where(F.col("trade_date") == "2020-10-30").collect()] == [2]
+
+
+def test_command_line_stream_from_csv_dumps(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    write_rows(landing / "DUMP_20201030_073001.csv_Clean", BOOK_LINES)
+    write_rows(tmp_path / "master.csv", [("token", "Symbol"), ("101", "AAA"), ("102", "BBB")])
+    write_rows(tmp_path / "baseline.csv", [("Stock", "normean_quantity", "normean_trd"), ("AAA", "375", "375")])
+    main([
+        "stream-bars", "--landing", str(landing), "--csv", "--once",
+        "--checkpoint", str(tmp_path / "checkpoint"),
+        "--master", str(tmp_path / "master.csv"), "--baseline", str(tmp_path / "baseline.csv"),
+        "--database", "cli_stream", "--location", str(tmp_path / "db"),
+    ])
+    bars = spark.table("cli_stream.bar_history").collect()
+    assert sorted((r.bucket.minute, r.row_count, r.qty_weighted_price) for r in bars) == [(15, 2, 1001), (16, 1, 1005)]
+
+
+def test_command_line_replicate(spark, tmp_path):
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    write_rows(folder / "DUMP_20201030_073001.DAT", [r[:12] for r in RAW_LINES] + [RAW_LINES[0][:12]])
+    args = ["replicate", "--raw-dumps", str(folder), "--database", "cli_replica", "--location", str(tmp_path / "db")]
+    main(args)
+    main(args)
+    assert spark.table("cli_replica.raw_replica").count() == 4
+    assert sorted(r.src_seq for r in spark.table("cli_replica.clean_ticks").collect()) == [1, 3, 4]
