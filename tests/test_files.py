@@ -4,7 +4,6 @@ The dump lines, instruments and baseline are made up for the tests.
 """
 
 import csv
-import os
 
 from pyspark.sql import functions as F
 
