@@ -60,3 +60,27 @@ def test_partition_overwrite_keeps_other_partitions_in_a_static_session(spark):
         assert spark.conf.get(key) == "static"
     finally:
         spark.conf.set(key, before)
+
+
+def test_marks_merge_across_runs(spark):
+    from test_cases import RAW
+
+    def line(src_seq, seq, complete=True):
+        price, qty = (100, 1) if complete else (None, None)
+        return (src_seq, "0", "0", "0", seq, "T", 1288516501000000000, "1", "2", "101", price, qty, "DUMP_20201030_073001.DAT")
+
+    def keyed(rows):
+        df = spark.createDataFrame(rows, RAW)
+        return df.withColumns({"trade_date": jobs.file_trade_date("source_file"), "stream_id": jobs.file_stream_id("source_file")})
+
+    database = fresh_database(spark, "test_marks")
+    table = f"{database}.replica_marks"
+    # The third line is still half written in the first run.
+    jobs.record_marks(spark, keyed([line(1, 10), line(2, 11), line(3, 12, complete=False)]), table)
+    assert [(r.max_src_seq, r.max_seq) for r in spark.table(table).collect()] == [(2, 12)]
+    later = [line(3, 12), line(4, 13, complete=False)]
+    jobs.record_marks(spark, keyed(later), table)
+    jobs.record_marks(spark, keyed(later), table)
+    assert [(r.source_file, r.max_src_seq, r.max_seq) for r in spark.table(table).collect()] == [
+        ("DUMP_20201030_073001.DAT", 3, 13)
+    ]

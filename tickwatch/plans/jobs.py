@@ -171,9 +171,10 @@ def replicate_and_cleanse(
 
     Steps: append new lines to the raw replica and their cleansed form to the
     clean tick table (a line already stored is not stored again, so a run
-    only adds what is new); record per-file high-water marks of complete
-    lines; drop raw partitions more than ``keep_days`` days older than the
-    newest day.  Clean ticks are kept.  Returns the clean tick table.
+    only adds what is new); merge per-file high-water marks of complete lines
+    into the marks table; drop raw partitions more than ``keep_days`` days
+    older than the newest day.  Clean ticks are kept.  Returns the clean tick
+    table.
     """
     replica = f"{database}.raw_replica"
     keyed = raw.withColumns({"trade_date": file_trade_date("source_file"), "stream_id": file_stream_id("source_file")})
@@ -183,16 +184,35 @@ def replicate_and_cleanse(
     )
     clean_table = f"{database}.clean_ticks"
     tb.append_new_rows(clean.select(*CLEAN_TABLE_COLUMNS), clean_table, ["source_file", "src_seq"], ["trade_date", "stream_id"])
-    touched = keyed.select("trade_date", "stream_id").distinct()
-    # One row per day and stream touched by this run.
-    stored = spark.table(replica).join(F.broadcast(touched), ["trade_date", "stream_id"], "left_semi")
-    tb.overwrite_partitions(rp.high_water_marks(stored), f"{database}.replica_marks", ["trade_date"])
+    record_marks(spark, keyed, f"{database}.replica_marks")
     expire_raw_partitions(spark, replica, keep_days)
     return spark.table(clean_table).select(
         "source_file", "trade_date", "stream_id", "seq", "msg_type", "c2", "c3", "c4", "price", "qty", "ts", "src_seq"
     )
 
 
+MARK_COLUMNS = ["source_file", "max_src_seq", "max_seq", "trade_date", "stream_id"]
+
+
+def record_marks(spark: SparkSession, lines: DataFrame, table: str) -> None:
+    """Merge this run's high-water marks (last complete line, last sequence) into the marks table.
+
+    Marks are maxima, so the marks of the lines of this run, merged with the
+    stored marks of their days, equal marks over everything stored, without
+    reading stored lines again.  The marks table has one row per dump file.
+    """
+    fresh = rp.high_water_marks(lines).select(*MARK_COLUMNS)
+    if tb.table_exists(spark, table):
+        days = [row.trade_date for row in fresh.select("trade_date").distinct().collect()]
+        # The stored marks of those days: one row per dump file of the day.
+        stored = [tuple(row) for row in spark.table(table).where(F.col("trade_date").isin(days)).select(*MARK_COLUMNS).collect()]
+        fresh = fresh.unionByName(spark.createDataFrame(stored, fresh.schema))
+    merged = fresh.groupBy("source_file", "trade_date", "stream_id").agg(
+        F.max("max_src_seq").alias("max_src_seq"), F.max("max_seq").alias("max_seq")
+    )
+    tb.overwrite_partitions(merged.select(*MARK_COLUMNS), table, ["trade_date"])
+
+
 def expire_raw_partitions(spark: SparkSession, replica: str, keep_days: int, as_of: str | None = None) -> DataFrame:
     """Drop replica partitions older than ``as_of`` (default: the newest stored day) minus ``keep_days``.
 
