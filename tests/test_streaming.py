@@ -24,8 +24,17 @@ from test_cases import CLEAN, FILE, BOOK_LINES
 class HeldState:
     """Stands in for Spark's GroupState between calls of the clock function."""
 
+    hasTimedOut = False
+
     def __init__(self):
         self.value = None
+        self.timeout_ms = None
+
+    def setTimeoutDuration(self, ms):
+        self.timeout_ms = ms
+
+    def remove(self):
+        self.value = None
 
     @property
     def exists(self):
@@ -162,3 +171,12 @@ def test_slow_stream_holds_merged_bars_back(spark):
     )
     # 09:15: 7012 + 3030 over 10 shares; 09:16 from the first stream only.
     assert merged == [(15, 3, 10, 1004, 3, 2, 2), (16, 1, 2, 1005, 1, 1, 1)]
+
+
+def test_idle_file_state_is_dropped_without_output(book_lines):
+    advance, state = make_clock(1, idle_timeout_ms=1000), HeldState()
+    list(advance((FILE,), iter([book_lines]), state))
+    assert state.exists and state.timeout_ms == 1000
+    state.hasTimedOut = True
+    assert list(advance((FILE,), iter([]), state)) == []
+    assert not state.exists

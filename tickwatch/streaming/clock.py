@@ -92,12 +92,23 @@ def _aggregate(on_time: pd.DataFrame) -> pd.DataFrame:
     return frame.groupby(["bucket", "token"], sort=False).sum().reset_index()
 
 
-def make_clock(width: int):
-    """The per-file state function for bars of ``width`` minutes."""
+def make_clock(width: int, idle_timeout_ms: int | None = None):
+    """The per-file state function for bars of ``width`` minutes.
+
+    With ``idle_timeout_ms``, the state of a file that has had no line for that
+    long (processing time) is dropped, without emitting its newest bucket:
+    a finished day's file does not keep state for ever.
+    """
     check_width(width)
     step = width * 60_000_000
 
     def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        if idle_timeout_ms:
+            # Spark clears the timeout at every call, so it is set again each time.
+            state.setTimeoutDuration(idle_timeout_ms)
         source_file = key[0]
         open_bars: dict[int, list] = {}
         newest = last_seq = None
@@ -198,16 +209,25 @@ def make_clock(width: int):
     return advance
 
 
-def file_clock(ticks: DataFrame, width: int = 1) -> DataFrame:
+# A dump file with no new line for this long is finished; its state is dropped.
+DEFAULT_IDLE_TIMEOUT_MS = 24 * 3600 * 1000
+
+
+def file_clock(ticks: DataFrame, width: int = 1, idle_timeout_ms: int | None = None) -> DataFrame:
     """Run the per-file clock over a stream of normalised ticks.
 
     Returns rows of three kinds: ``bar`` (a closed partial bar of one file,
     bucket and token, with exact notional as text), ``late`` (a dropped line)
-    and ``clock`` (the file's newest bucket after the batch).
+    and ``clock`` (the file's newest bucket after the batch).  A file idle for
+    ``idle_timeout_ms`` of processing time loses its state (``None`` keeps it).
+    A processing-time timeout makes Spark run a batch at every trigger to look
+    for idle files, so it suits continuously running queries, not runs that
+    stop once the available input is read.
     """
     timed = ticks.where(F.col("ts").isNotNull()).select(*INPUT_COLUMNS)
+    timeout = GroupStateTimeout.ProcessingTimeTimeout if idle_timeout_ms else GroupStateTimeout.NoTimeout
     return timed.groupBy("source_file").applyInPandasWithState(
-        make_clock(width), CLOCK_OUTPUT_SCHEMA, CLOCK_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        make_clock(width, idle_timeout_ms), CLOCK_OUTPUT_SCHEMA, CLOCK_STATE_SCHEMA, "append", timeout
     )
 
 
