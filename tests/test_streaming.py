@@ -180,3 +180,17 @@ def test_idle_file_state_is_dropped_without_output(book_lines):
     state.hasTimedOut = True
     assert list(advance((FILE,), iter([]), state)) == []
     assert not state.exists
+
+
+def test_replication_sink_stores_each_line_once(spark):
+    from test_cases import RAW, RAW_LINES
+
+    database = fresh_database(spark, "test_cleanse_sink")
+    sink = sj.CleanseBatchSink(database)
+    first = spark.createDataFrame(RAW_LINES[:3], RAW)
+    sink(first, 0)
+    # The same batch replayed, then a later batch holding a copy of an earlier line.
+    sink(first, 0)
+    sink(spark.createDataFrame(RAW_LINES[2:], RAW), 1)
+    assert spark.table(f"{database}.raw_replica").count() == 4
+    assert sorted(r.src_seq for r in spark.table(f"{database}.clean_ticks").collect()) == [1, 3, 4]
