@@ -194,3 +194,25 @@ def test_replication_sink_stores_each_line_once(spark):
     sink(spark.createDataFrame(RAW_LINES[2:], RAW), 1)
     assert spark.table(f"{database}.raw_replica").count() == 4
     assert sorted(r.src_seq for r in spark.table(f"{database}.clean_ticks").collect()) == [1, 3, 4]
+
+
+def test_stream_alerts_once_under_replay(spark):
+    master = usable_token_master(spark.createDataFrame([(101, "AAA", "EQ")], "token long, symbol string, series string"))
+    # A daily baseline of 375 trades is one trade per one-minute bar.
+    baseline = spark.createDataFrame([("AAA", 3750, 375)], "stock string, normean_quantity long, normean_trd long")
+    rows = [(s, "T", "1", "2", "101", 1000, 5, f"2020-10-30 09:15:{s:02d}") for s in range(1, 5)]
+    rows += [(5, "N", "1", "101", "B", 1000, 1, "2020-10-30 09:15:30"), (6, "N", "1", "101", "S", 1000, 1, "2020-10-30 09:15:31")]
+    rows += [(7, "X", "1", "101", "S", 1000, 1, "2020-10-30 09:16:00")]
+    base = os.path.join(shared_dir(spark), "tests", uuid.uuid4().hex)
+    database = fresh_database(spark, "test_stream_alerts")
+    sink = sj.BarBatchSink(database, master, baseline, alerts=True)
+    land(spark, f"{base}/landing", rows)
+    sj.start_bar_stream(spark, f"{base}/landing", f"{base}/checkpoint", sink).awaitTermination()
+    alerts = spark.table(f"{database}.alert_log").collect()
+    assert [(a.bucket.minute, a.row_count, a.normean_trd, a.normean_quantity) for a in alerts] == [(15, 4, 1, 10)]
+    assert spark.table(f"{database}.alert_snapshot").count() == 1
+    last = alerts[0].batch_id
+    replay = spark.table(f"{database}.clock_log").where(F.col("batch_id") == last).drop("batch_id")
+    sink(replay.select(*OUTPUT_COLUMNS), last)
+    assert spark.table(f"{database}.alert_log").count() == 1
+    assert spark.table(f"{database}.alert_snapshot").count() == 1
