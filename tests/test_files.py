@@ -85,13 +85,15 @@ def test_command_line_stream_from_csv_dumps(spark, tmp_path):
     write_rows(tmp_path / "master.csv", [("token", "Symbol"), ("101", "AAA"), ("102", "BBB")])
     write_rows(tmp_path / "baseline.csv", [("Stock", "normean_quantity", "normean_trd"), ("AAA", "375", "375")])
     main([
-        "stream-bars", "--landing", str(landing), "--csv", "--once",
+        "stream-bars", "--landing", str(landing), "--csv", "--once", "--merge-streams", "--streams-per-day", "1",
         "--checkpoint", str(tmp_path / "checkpoint"),
         "--master", str(tmp_path / "master.csv"), "--baseline", str(tmp_path / "baseline.csv"),
         "--database", "cli_stream", "--location", str(tmp_path / "db"),
     ])
     bars = spark.table("cli_stream.bar_history").collect()
     assert sorted((r.bucket.minute, r.row_count, r.qty_weighted_price) for r in bars) == [(15, 2, 1001), (16, 1, 1005)]
+    merged = spark.table("cli_stream.merged_bars").collect()
+    assert sorted((r.bucket.minute, r.n_streams) for r in merged) == [(15, 1), (16, 1)]
 
 
 def test_command_line_replicate(spark, tmp_path):

@@ -4,7 +4,7 @@
         --database NAME --location PATH [--width 1|5] [--variant 3x|2x]
     python -m tickwatch replicate --raw-dumps DIR --database NAME --location PATH [--keep-days 3]
     python -m tickwatch stream-bars --landing DIR --checkpoint PATH --master FILE --baseline FILE \\
-        --database NAME --location PATH [--merge-streams] [--once]
+        --database NAME --location PATH [--merge-streams [--streams-per-day N]] [--once] [--csv]
 
 Dump folders hold headerless ``DUMP_<yyyyMMdd>_<stream code>`` files; the
 master, baseline and holiday files are CSV with a header.  Results go to
@@ -48,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--master", required=True)
     stream.add_argument("--baseline", required=True)
     stream.add_argument("--merge-streams", action="store_true")
+    stream.add_argument("--streams-per-day", type=int, help="merged bars wait until this many streams of the day are seen")
     stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
     stream.add_argument("--csv", action="store_true", help="landing files are headerless cleansed dumps")
 
@@ -84,7 +85,14 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "stream-bars":
         master = usable_token_master(read_token_master_csv(spark, args.master))
         baseline = read_baseline_csv(spark, args.baseline)
-        sink = streaming.BarBatchSink(database, master, baseline, alerts=True, merge_streams=args.merge_streams)
+        sink = streaming.BarBatchSink(
+            database,
+            master,
+            baseline,
+            alerts=True,
+            merge_streams=args.merge_streams,
+            expected_streams=args.streams_per_day,
+        )
         query = streaming.start_bar_stream(
             spark,
             args.landing,
