@@ -29,7 +29,10 @@ PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LATIN}]+| ?[0-9]+| ?[^\s{_LA
 _OTHER = re.compile(rf"[^\t-\r -~{_LATIN}]")
 
 # Words and pairs remembered by a worker.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
+
+# Texts handed back at once.
+ROWS = 200
 
 
 def byte_characters() -> list[str]:
@@ -79,15 +82,10 @@ class BytePairs:
         self.own_splitter = Tokenizer.from_str(model).pre_tokenizer
         self.compatible = _Remembered(self._compatible)
         self.words = _Remembered(self._word)
-        by_id = {int(i): t.encode("latin-1") for i, t in zip(self.ids, self.tokens, strict=True)}
-        by_id |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
-        spelled = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
-        self.offsets = np.cumsum([0, *map(len, spelled)])
-        self.spelling = np.frombuffer(b"".join(spelled), dtype=np.uint8)
 
-    def _compatible(self, pair: tuple[int, int]) -> bool:
+    def _compatible(self, pair: int) -> bool:
         """True when no merge joins the two tokens: their merges are undone, the latest first."""
-        left, right = pair
+        left, right = divmod(pair, 1 << 20)
         until = len(self.tokens)
         while True:
             if self.made.get((left, right), until) < until:
@@ -108,7 +106,7 @@ class BytePairs:
         at, token = 0, longest[0]
         while True:
             end = at + len(self.tokens[token])
-            if end not in closed and (not chosen or self.compatible[chosen[-1], token]):
+            if end not in closed and (not chosen or self.compatible[chosen[-1] << 20 | token]):
                 chosen.append(token)
                 if end == len(word):
                     return chosen
@@ -137,6 +135,19 @@ class BytePairs:
             return self._plain(text)
         return b"".join(self.special.get(part) or self._plain(part) for part in self.split_special.split(text) if part)
 
+
+class TokenSpelling:
+    """The bytes of every token in one array, and where each token's begin."""
+
+    def __init__(self, model: str) -> None:
+        spec = json.loads(model)
+        as_byte = {c: b for b, c in enumerate(byte_characters())}
+        by_id = {i: bytes(as_byte[c] for c in token) for token, i in spec["model"]["vocab"].items()}
+        by_id |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        spelled = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
+        self.offsets = np.cumsum([0, *map(len, spelled)])
+        self.spelling = np.frombuffer(b"".join(spelled), dtype=np.uint8)
+
     def decode(self, ids: bytes) -> str:
         """Text of token ids; bytes that are no UTF-8 become replacement characters."""
         numbers = np.frombuffer(ids, dtype="<u4")
@@ -145,15 +156,15 @@ class BytePairs:
         return self.spelling[shift + np.arange(len(shift))].tobytes().decode("utf-8", errors="replace")
 
 
-_loaded: dict[str, BytePairs] = {}
+_loaded: dict[tuple[type, str], BytePairs | TokenSpelling] = {}
 
 
-def _model(text: str) -> BytePairs:
-    """One model for all tasks of a worker."""
-    if text not in _loaded:
+def _model(kind: type, text: str) -> BytePairs | TokenSpelling:
+    """One table for all tasks of a worker."""
+    if (kind, text) not in _loaded:
         _loaded.clear()
-        _loaded[text] = BytePairs(text)
-    return _loaded[text]
+        _loaded[kind, text] = kind(text)
+    return _loaded[kind, text]
 
 
 def _read(path: str) -> str:
@@ -171,10 +182,12 @@ def encode_texts(spark: SparkSession, documents: DataFrame, tokenizer_path: str)
     model = spark.sparkContext.broadcast(_read(tokenizer_path))  # a vocabulary file of a few MB
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _model(model.value)
+        pairs = _model(BytePairs, model.value)
         for batch in batches:
-            ids = [pairs.encode(text.as_py() or "") for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "token_ids"])
+            for row in range(0, len(batch), ROWS):
+                part = batch.slice(row, ROWS)
+                ids = [pairs.encode(text.as_py() or "") for text in part.column("text")]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "token_ids"])
 
     source = documents.select("doc_id", "text")
     return source.mapInArrow(encode, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, token_ids binary")
@@ -186,10 +199,12 @@ def decode_ids(spark: SparkSession, encoded: DataFrame, tokenizer_path: str) ->
     model = spark.sparkContext.broadcast(_read(tokenizer_path))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _model(model.value)
+        spelling = _model(TokenSpelling, model.value)
         for batch in batches:
-            texts = [pairs.decode(ids.as_py() or b"") for ids in batch.column("token_ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "token_ids", "text"])
+            for row in range(0, len(batch), ROWS):
+                part = batch.slice(row, ROWS)
+                texts = [spelling.decode(ids.as_py() or b"") for ids in part.column("token_ids")]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=["doc_id", "token_ids", "text"])
 
     source = encoded.select("doc_id", "token_ids")
     return source.mapInArrow(decode, source.withColumn("text", F.lit("")).schema)

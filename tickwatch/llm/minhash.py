@@ -40,6 +40,13 @@ LEAST_EQUAL = int(MINIMA * _EXPECTED - MARGIN * np.sqrt(MINIMA * _EXPECTED * (1
 # Documents of one bucket compared in one task.
 BLOCK = 512
 
+# A pair that meets in many bands is looked at in the first of them.  Bands are told by 16 bits of
+# their keys, which may agree by chance, so one more band is allowed.
+MEETINGS = 2
+
+# Bits of the table that marks wanted documents by a hash: 2 MB, whatever their number.
+MARKED_BITS = 1 << 24
+
 _random = np.random.default_rng(7)
 _FACTOR = _random.integers(0, 2**31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFT = _random.integers(0, 2**32, MINIMA, dtype=np.uint32)
@@ -49,7 +56,7 @@ SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, signature binary
 
 
 def sketch(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
-    """Per text: size of its set, two sums that identify the set, packed signature and band keys."""
+    """Per text: size of its set, two sums that identify the set, signature (packed minima, then 16 bits of each band key) and band keys."""
     hashes, bounds = shingle_hashes(data, offsets)
     n = len(bounds) - 1
     sizes, sums = np.zeros(n, dtype=np.int64), np.zeros((n, 2), dtype=np.uint64)
@@ -67,7 +74,9 @@ def sketch(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     keys = np.tile(_BAND, (n, 1))
     for r in range(ROWS):
         keys = mixed(keys ^ minima[:, r::ROWS].astype(np.uint64)) + keys
-    return {"sizes": sizes, "sums": sums.view(np.int64), "signature": low[:, ::2] | low[:, 1::2] << 4, "bands": keys.view(np.int64)}
+    checks = keys.astype(np.uint16).view(np.uint8)
+    signature = np.concatenate([low[:, ::2] | low[:, 1::2] << 4, checks], axis=1)
+    return {"sizes": sizes, "sums": sums.view(np.int64), "signature": signature, "bands": keys.view(np.int64)}
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +84,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, data, offsets in text_slices(batch.column("text")):
             s = sketch(data, offsets)
             n = len(s["sizes"])
-            signature = pa.FixedSizeBinaryArray.from_buffers(pa.binary(MINIMA * BITS // 8), n, [None, pa.py_buffer(s["signature"].tobytes())])
+            signature = pa.FixedSizeBinaryArray.from_buffers(pa.binary(s["signature"].shape[1]), n, [None, pa.py_buffer(s["signature"].tobytes())])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").slice(row, n), pa.array(s["sizes"]), pa.array(s["sums"][:, 0]), pa.array(s["sums"][:, 1]),
@@ -99,7 +108,9 @@ def _likely(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     Only rows of the same block and of different components are compared; 0 where no partner may reach the threshold.
     """
     bounds, component = block_bounds(table), table.column("component").to_numpy()
-    words = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint64).reshape(len(component), -1)
+    packed = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint8).reshape(len(component), -1)
+    words, groups = (np.ascontiguousarray(part) for part in np.split(packed, [MINIMA * BITS // 8], axis=1))
+    words, groups, band = words.view(np.uint64), groups.view(np.uint16), table.column("band").to_numpy()
     best, partner = np.zeros((2, len(component)), dtype=np.int64)
     left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(component)) - 1  # rows after this one in its block
     row = np.flatnonzero(left)
@@ -107,7 +118,9 @@ def _likely(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         row = row[left[row] >= step]
         open_ = row[component[row] != component[row + step]]
         equal = equal_groups(words[open_], words[open_ + step])
-        near = equal >= LEAST_EQUAL
+        near = np.flatnonzero(equal >= LEAST_EQUAL)
+        earlier = (groups[open_[near]] == groups[open_[near] + step]) & (np.arange(BANDS) < band[open_[near], None])
+        near = near[earlier.sum(axis=1) < MEETINGS]
         one, equal = open_[near], equal[near]
         for a, b in ((one, one + step), (one + step, one)):
             better = equal > best[a]
@@ -172,7 +185,13 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _write_sets(spark: SparkSession, documents: DataFrame, ids: DataFrame, path: str) -> DataFrame:
     """Full shingle sets of the documents named in ``ids``."""
-    texts = documents.select("doc_id", "text").join(ids.select("doc_id").distinct(), "doc_id")
+    ids = ids.select("doc_id").distinct()
+    # Texts that nobody asks for are left out before the join moves any.
+    spot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(MARKED_BITS))
+    marks = ids.groupBy(F.bitmap_bucket_number(spot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("marks"))
+    marked = documents.select("doc_id", "text", F.bitmap_bucket_number(spot).alias("part"), F.bitmap_bit_position(spot).alias("at")).join(F.broadcast(marks), "part")
+    byte = F.conv(F.hex(F.expr("substring(marks, cast(at div 8 as int) + 1, 1)")), 16, 10).cast("long")
+    texts = marked.where(F.getbit(byte, (F.col("at") % 8).cast("int")) == 1).select("doc_id", "text").join(ids, "doc_id")
     texts.mapInArrow(_sets, "doc_id long, shingles array<long>").write.parquet(path)
     return spark.read.parquet(path)
 
@@ -188,7 +207,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _first_blocks(rows: DataFrame) -> DataFrame:
     """Split every bucket into blocks of about ``BLOCK`` documents."""
     block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK))
-    return rows.select("doc_id", "component", F.xxhash64("bucket", block).alias("place"))
+    return rows.select("doc_id", "component", "band", F.xxhash64("bucket", block).alias("place"))
 
 
 def _open_blocks(rows: DataFrame) -> DataFrame:
@@ -209,7 +228,7 @@ def _open_blocks(rows: DataFrame) -> DataFrame:
     own = F.when(is_major, F.col("others") + F.pmod(F.xxhash64("doc_id"), "majors")).otherwise(F.pmod(F.xxhash64("doc_id"), "others"))
     last = F.when(is_major, F.col("others")).otherwise(F.col("others") + F.col("majors"))
     met = rows.withColumn("own", own).withColumn("met", F.explode(F.sequence(F.lit(0), last - 1)))
-    return met.select("doc_id", "component", F.xxhash64("bucket", F.least("own", "met"), F.greatest("own", "met")).alias("place"))
+    return met.select("doc_id", "component", "band", F.xxhash64("bucket", F.least("own", "met"), F.greatest("own", "met")).alias("place"))
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -230,7 +249,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     classes = spark.read.parquet(f"{out}/classes")
 
     singles = usable.join(classes.where("doc_id <> first_id").select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    buckets = singles.select("doc_id", F.explode("bands").alias("bucket"))
+    buckets = singles.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     buckets.join(shared, "bucket").write.parquet(f"{out}/buckets")
     buckets = spark.read.parquet(f"{out}/buckets")

@@ -7,7 +7,7 @@ documents skips the rest by metadata.  Files hold consecutive ranges of document
 
 from __future__ import annotations
 
-import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tickwatch.llm.bpe import byte_characters
 from tickwatch.llm.workers import prepare
 
 END_ID = 1
 
 # Chunks remembered by a worker.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
@@ -32,28 +33,52 @@ ORC_OPTIONS = {
 }
 
 
+# How the vocabulary splits lower-case texts of ASCII and Latin letters; the library splits all others.
+_LATIN = "a-zß-öø-ʯ"
+PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LATIN}]+|[0-9]|[^\s{_LATIN}0-9]+")
+_OTHER = re.compile(r"[^\t-\r -~À-ÖØ-öø-ʯ]|<\|")
+
+
+class _Filled(dict):
+    """A table filled on demand by ``make``."""
+
+    def __init__(self, make) -> None:
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        value = self[key] = self.make(key)
+        return value
+
+
 class ChunkEncoder:
-    """Encodes texts chunk by chunk, for tokenizers that drop white space and split at it.
+    """Encodes texts chunk by chunk, for a tokenizer that lower-cases, drops white space and splits at it.
 
-    Texts are cut at spaces and line feeds, and each different chunk is encoded by the tokenizers library once.
+    Texts are cut at spaces and line feeds.  The tokenizers library encodes each different chunk, or each different
+    word in it, once.
     """
 
     def __init__(self, model: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker a core
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.chunks, self.words = _Filled(self._chunk), _Filled(self._word)
+        self.shown = dict(enumerate(byte_characters()))
+
+    def _word(self, word: str) -> bytes:
+        shown = word.encode().decode("latin-1").translate(self.shown)
+        return np.array([token.id for token in self.tokenizer.model.tokenize(shown)], dtype="<i4").tobytes()
+
+    def _chunk(self, chunk: str) -> bytes:
+        if _OTHER.search(chunk):
+            return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, dtype="<i4").tobytes()
+        return b"".join(map(self.words.__getitem__, PIECES.findall(chunk.lower())))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
-        chunks = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list(set().union(*chunks).difference(self.known))
-        for chunk, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[chunk] = np.array(encoding.ids, dtype="<i4").tobytes()
-        return [b"".join(map(self.known.__getitem__, own)) for own in chunks]
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as little-endian 32-bit integers."""
+        text = text if _OTHER.search(text) else text.lower()
+        return b"".join(map(self.chunks.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _loaded: dict[str, ChunkEncoder] = {}
@@ -82,7 +107,7 @@ def write_token_files(spark: SparkSession, documents: DataFrame, tokenizer_path:
         for batch in batches:
             for row in range(0, len(batch), 200):
                 part = batch.slice(row, 200)
-                ids = [own + end for own in encoder.encode(part.column("text").fill_null("").to_pylist())]
+                ids = [encoder.encode(text) + end for text in part.column("text").fill_null("").to_pylist()]
                 ends = np.cumsum([0, *(len(own) // 4 for own in ids)], dtype=np.int32)
                 values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
                 yield pa.RecordBatch.from_arrays(

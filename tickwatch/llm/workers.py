@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from tickwatch.session import ship_package
 
 # Most bytes of texts that a Python worker gets at once.
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 8 << 20
 
 
 def prepare(spark: SparkSession) -> None:
