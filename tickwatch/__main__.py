@@ -78,10 +78,7 @@ def main(argv: list[str] | None = None) -> None:
         result.orderBy("trade_date", "bucket", "token").show(truncate=False)
     elif args.command == "replicate":
         raw = read_raw_dumps(spark, args.raw_dumps)
-        empty_log = spark.createDataFrame(
-            [], "source_file string, increment_no int, start_seq long, end_seq long, fetched_at timestamp, status string"
-        )
-        jobs.replicate_and_cleanse(spark, raw, empty_log, database, args.keep_days)
+        jobs.replicate_and_cleanse(spark, raw, database, args.keep_days)
     elif args.command == "stream-bars":
         master = usable_token_master(read_token_master_csv(spark, args.master))
         baseline = read_baseline_csv(spark, args.baseline)

@@ -84,6 +84,16 @@ def latest_buckets(groups: DataFrame) -> DataFrame:
     )
 
 
+def latest_buckets_of_lines(ticks: DataFrame, width: int = 1) -> DataFrame:
+    """``latest_buckets`` straight from the lines: copies cannot change a maximum, so they need not be removed."""
+    bucket = F.col("bucket")
+    of = lambda condition: F.max(F.when(condition, bucket))
+    return timed(ticks).withColumn("bucket", bucket_start("ts", width)).groupBy(*FILE_KEYS).agg(
+        F.max(bucket).alias("latest_bucket"), of(is_trade()).alias("latest_trade_bucket"),
+        of(is_new_order("B")).alias("latest_buy_bucket"), of(is_new_order("S")).alias("latest_sell_bucket"),
+    )
+
+
 def closed_bars(groups: DataFrame, master: DataFrame) -> DataFrame:
     """Bars older than their file's newest bucket, which may still be filling."""
     latest = latest_buckets(groups).select("source_file", "latest_bucket")
@@ -91,9 +101,12 @@ def closed_bars(groups: DataFrame, master: DataFrame) -> DataFrame:
     return bars.where(F.col("bucket") < F.col("latest_bucket")).drop("latest_bucket")
 
 
-def closed_bars_per_class(groups: DataFrame, master: DataFrame) -> DataFrame:
-    """Bars older than the newest bucket of each class in their file; the slowest class decides."""
-    latest = latest_buckets(groups).select(
+def closed_bars_per_class(groups: DataFrame, master: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """Bars older than the newest bucket of each class in their file; the slowest class decides.
+
+    ``latest`` may hold the files' newest buckets if they are known, or cheaper to find than from ``groups``.
+    """
+    latest = (latest or latest_buckets(groups)).select(
         "source_file", "latest_trade_bucket", "latest_buy_bucket", "latest_sell_bucket"
     )
     bars = join_per_file(complete_bars(groups, master), latest, "source_file")

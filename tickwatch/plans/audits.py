@@ -53,7 +53,10 @@ def cleanse_raw_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def day_file_scan(spark: SparkSession, tables_dir: str, day: str = SCAN_DAY) -> DataFrame:
     """Ticks of one day's cleansed files only, all streams together."""
     pattern = rf"^DUMP_{day}_\d{{6}}\.csv_Clean$"
-    clean = _t(spark, tables_dir, "clean_ticks").where(F.col("source_file").rlike(pattern))
+    clean = _t(spark, tables_dir, "clean_ticks").where(
+        # The plain beginning reaches the Parquet scan, which then skips the other days.
+        F.col("source_file").startswith(f"DUMP_{day}_") & F.col("source_file").rlike(pattern)
+    )
     return normalise_clean_lines(clean).select(
         "source_file", "trade_date", "stream_id", "seq", "msg_type", "token", "side", "price", "qty", "ts"
     )

@@ -49,32 +49,44 @@ def publish_dimensions(spark: SparkSession, master: DataFrame, baseline: DataFra
     return spark.table(f"{database}.token_master_clean"), spark.table(f"{database}.baseline_clean")
 
 
-def append_bar_history(bars: DataFrame, database: str, batch_id: int, suffix: str = "", fmt: str = "parquet") -> str:
-    """Append closed bars (with exact notional) to the bar history, idempotent per batch."""
+def append_bar_history(
+    bars: DataFrame, database: str, batch_id: int, suffix: str = "", fmt: str = "parquet", days: list | None = None
+) -> str:
+    """Append closed bars (with exact notional) to the bar history, idempotent per batch.
+
+    With ``days``, what the batch stored for them before is dropped first.
+    """
     table = f"{database}.bar_history{suffix}"
+    tb.clear_partitions(bars.sparkSession, table, days or [], batch_id)
     rows = tb.with_batch_id(bars, batch_id).select(*BAR_HISTORY_COLUMNS)
     options = {"header": "true", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"} if fmt == "csv" else None
     tb.overwrite_partitions(rows, table, ["trade_date", "stream_id", "batch_id"], fmt=fmt, options=options)
     return table
 
 
-def append_alert_log(alerts: DataFrame, database: str, batch_id: int, suffix: str = "") -> str:
-    """Append alerts to the per-day alert log, idempotent per batch."""
+def append_alert_log(alerts: DataFrame, database: str, batch_id: int, suffix: str = "", days: list | None = None) -> str:
+    """Append alerts to the per-day alert log, idempotent per batch; ``days`` as for the bar history."""
     table = f"{database}.alert_log{suffix}"
+    tb.clear_partitions(alerts.sparkSession, table, days or [], batch_id)
     rows = tb.with_batch_id(alerts, batch_id).select(*ALERT_LOG_COLUMNS)
     tb.overwrite_partitions(rows, table, ["trade_date", "batch_id"])
     return table
 
 
-def refresh_day_reports(spark: SparkSession, database: str, days: DataFrame, suffix: str = "") -> DataFrame:
+def days_of(ticks: DataFrame) -> list:
+    """The trading days that ``ticks`` covers: one value per day."""
+    return [row.trade_date for row in ticks.select("trade_date").where("trade_date IS NOT NULL").distinct().collect()]
+
+
+def refresh_day_reports(spark: SparkSession, database: str, days: list, suffix: str = "") -> DataFrame:
     """Re-derive the snapshot and watchlist of the given days from the whole alert log.
 
     The alert log is pruned to those days; a day holds at most one alert per
     instrument, bucket and stream, so this stays small.  Returns the
     watchlist rows of those days.
     """
-    log = spark.table(f"{database}.alert_log{suffix}").join(F.broadcast(days), "trade_date", "left_semi")
-    day_alerts = alert_rows(log)
+    day_alerts = alert_rows(spark.table(f"{database}.alert_log{suffix}").where(F.col("trade_date").isin(days)))
+    tb.clear_partitions(spark, f"{database}.alert_snapshot{suffix}", days)
     tb.overwrite_partitions(day_alerts, f"{database}.alert_snapshot{suffix}", ["trade_date"])
     rows = day_alerts.drop("batch_id")
     counted = al.with_repeat(rows).withColumn("ratio_qty", al.ratio_qty())
@@ -83,8 +95,9 @@ def refresh_day_reports(spark: SparkSession, database: str, days: DataFrame, suf
         "row_count_buy", "row_count_sell", "normean_quantity", "normean_trd", "repeat", "ratio_qty",
     )
     table = f"{database}.watchlist{suffix}"
+    tb.clear_partitions(spark, table, days)
     tb.overwrite_partitions(listed, table, ["trade_date"])
-    return spark.table(table).join(F.broadcast(days), "trade_date", "left_semi").select(*listed.columns)
+    return spark.table(table).where(F.col("trade_date").isin(days)).select(*listed.columns)
 
 
 def trade_watch(
@@ -103,15 +116,14 @@ def trade_watch(
     watchlist of the days processed.
     """
     check_width(width)
-    suffix = _suffix(width)
+    suffix, days = _suffix(width), days_of(ticks)
     clean_master, clean_baseline = publish_dimensions(spark, master, baseline, database)
     groups = br.bar_groups(ticks, width)
-    history = append_bar_history(br.closed_bars(groups, clean_master), database, batch_id, suffix)
-    bars = spark.table(history).where(F.col("batch_id") == batch_id)
+    history = append_bar_history(br.closed_bars(groups, clean_master), database, batch_id, suffix, days=days)
+    bars = spark.table(history).where((F.col("batch_id") == batch_id) & F.col("trade_date").isin(days))
     per_bar = dm.scaled_baseline(baseline, width)
     alerts = al.surge_alerts(bars, per_bar)
-    append_alert_log(alerts, database, batch_id, suffix)
-    days = bars.select("trade_date").distinct()
+    append_alert_log(alerts, database, batch_id, suffix, days)
     return refresh_day_reports(spark, database, days, suffix)
 
 
@@ -127,13 +139,13 @@ def trade_watch_2x(
 ) -> DataFrame:
     """Variant analysis: per-class hold-back, bar history as text with a header, doubled-baseline alerts."""
     check_width(width)
-    suffix = f"_per_class{_suffix(width)}"
+    suffix, days = f"_per_class{_suffix(width)}", days_of(ticks)
     clean_master, _ = publish_dimensions(spark, master, baseline, database)
     groups = br.bar_groups(ticks, width)
     history = append_bar_history(
-        br.closed_bars_per_class(groups, clean_master), database, batch_id, suffix, fmt=history_format
+        br.closed_bars_per_class(groups, clean_master), database, batch_id, suffix, fmt=history_format, days=days
     )
-    bars = spark.table(history).where(F.col("batch_id") == batch_id)
+    bars = spark.table(history).where((F.col("batch_id") == batch_id) & F.col("trade_date").isin(days))
     doubled = dm.scaled_baseline(baseline, width, doubled=True)
     return al.surge_alerts(bars, doubled, multiple=1, zero_guard=False)
 
@@ -165,12 +177,12 @@ def trade_watch_from_raw(
 
 
 def replicate_and_cleanse(
-    spark: SparkSession, raw: DataFrame, increments: DataFrame, database: str, keep_days: int = 3
+    spark: SparkSession, raw: DataFrame, database: str, keep_days: int = 3
 ) -> DataFrame:
     """Replicate raw lines, cleanse them into the clean tick table, record marks, expire old raw data.
 
     Steps: append new lines to the raw replica and their cleansed form to the
-    clean tick table (a line already stored is not stored again, so a run
+    clean tick table (a line already stored is not stored again unless it was half written, so a run
     only adds what is new); merge per-file high-water marks of complete lines
     into the marks table; drop raw partitions more than ``keep_days`` days
     older than the newest day.  Clean ticks are kept.  Returns the clean tick
@@ -178,12 +190,12 @@ def replicate_and_cleanse(
     """
     replica = f"{database}.raw_replica"
     keyed = raw.withColumns({"trade_date": file_trade_date("source_file"), "stream_id": file_stream_id("source_file")})
-    tb.append_new_rows(keyed.select(*RAW_REPLICA_COLUMNS), replica, ["source_file", "src_seq"], ["trade_date", "stream_id"])
+    tb.append_lines(keyed.select(*RAW_REPLICA_COLUMNS), replica, ["source_file", "src_seq"], ["trade_date", "stream_id"])
     clean = cleanse_raw_lines(keyed).withColumns(
         {"trade_date": file_trade_date("source_file"), "stream_id": file_stream_id("source_file")}
     )
     clean_table = f"{database}.clean_ticks"
-    tb.append_new_rows(clean.select(*CLEAN_TABLE_COLUMNS), clean_table, ["source_file", "src_seq"], ["trade_date", "stream_id"])
+    tb.append_lines(clean.select(*CLEAN_TABLE_COLUMNS), clean_table, ["source_file", "src_seq"], ["trade_date", "stream_id"])
     record_marks(spark, keyed, f"{database}.replica_marks")
     expire_raw_partitions(spark, replica, keep_days)
     return spark.table(clean_table).select(
@@ -227,7 +239,8 @@ def expire_raw_partitions(spark: SparkSession, replica: str, keep_days: int, as_
     )
     # One row per expired (day, stream) partition: a bounded handful.
     summary = [row.asDict() for row in expired.collect()]
-    tb.drop_partitions(spark, replica, [{"trade_date": r["trade_date"], "stream_id": r["stream_id"]} for r in summary])
+    specs = [{"trade_date": r["trade_date"], "stream_id": r["stream_id"]} for r in summary]
+    tb.drop_partitions(spark, replica, [r | {"complete": c} for r in specs for c in ("true", "false")])
     return spark.createDataFrame(
         [(r["trade_date"], r["stream_id"], r["n_lines"]) for r in summary],
         "trade_date date, stream_id int, n_lines bigint",

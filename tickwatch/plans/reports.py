@@ -8,11 +8,12 @@ DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwatch.operators import alerts as al
 from tickwatch.operators import bars as br
 from tickwatch.operators import dimensions as dm
-from tickwatch.operators.lines import normalise_clean_lines
+from tickwatch.operators.lines import normalise_clean_lines, typed_clean_lines
 from tickwatch.sources.tables import read_table
 
 
@@ -20,8 +21,16 @@ def clean_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalise_clean_lines(read_table(spark, tables_dir, "clean_ticks"))
 
 
-def _groups(spark: SparkSession, tables_dir: str, width: int = 1) -> DataFrame:
-    return br.bar_groups(clean_ticks(spark, tables_dir), width)
+def _groups(spark: SparkSession, tables_dir: str, width: int = 1, msg_type: str | None = None) -> DataFrame:
+    """Bar measures, of one message type only if it is given; the scan then leaves out the others."""
+    lines = read_table(spark, tables_dir, "clean_ticks")
+    if msg_type:
+        lines = lines.where(F.col("msg_type") == msg_type)
+    return br.bar_groups(normalise_clean_lines(lines), width)
+
+
+def _latest(spark: SparkSession, tables_dir: str, width: int = 1) -> DataFrame:
+    return br.latest_buckets_of_lines(typed_clean_lines(read_table(spark, tables_dir, "clean_ticks")), width)
 
 
 def _master(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,17 +43,17 @@ def _baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trade_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute trade count, quantity, notional and floored VWAP per file and instrument."""
-    return br.trade_bars(_groups(spark, tables_dir), _master(spark, tables_dir))
+    return br.trade_bars(_groups(spark, tables_dir, msg_type="T"), _master(spark, tables_dir))
 
 
 def buy_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New buy orders per file, one-minute bucket and instrument."""
-    return br.order_counts(_groups(spark, tables_dir), _master(spark, tables_dir), "B")
+    return br.order_counts(_groups(spark, tables_dir, msg_type="N"), _master(spark, tables_dir), "B")
 
 
 def sell_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New sell orders per file, one-minute bucket and instrument."""
-    return br.order_counts(_groups(spark, tables_dir), _master(spark, tables_dir), "S")
+    return br.order_counts(_groups(spark, tables_dir, msg_type="N"), _master(spark, tables_dir), "S")
 
 
 def bars(spark: SparkSession, tables_dir: str, width: int) -> DataFrame:
@@ -76,7 +85,7 @@ def closed_bars(spark: SparkSession, tables_dir: str, width: int = 1) -> DataFra
 def closed_bars_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars older than the newest bucket of every class in their file."""
     groups = _groups(spark, tables_dir, 1)
-    return br.report_bars(br.closed_bars_per_class(groups, _master(spark, tables_dir)))
+    return br.report_bars(br.closed_bars_per_class(groups, _master(spark, tables_dir), _latest(spark, tables_dir)))
 
 
 def cross_stream_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +95,7 @@ def cross_stream_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest one-minute bucket per file, overall and per class."""
-    return br.latest_buckets(_groups(spark, tables_dir, 1))
+    return _latest(spark, tables_dir)
 
 
 def surge_alerts_3x(spark: SparkSession, tables_dir: str, width: int = 1) -> DataFrame:
@@ -102,7 +111,7 @@ def surge_alerts_3x_5min(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def surge_alerts_2x(spark: SparkSession, tables_dir: str, width: int = 1) -> DataFrame:
     """Variant alerts: per-class hold-back, doubled baseline, no zero guard."""
-    closed = br.closed_bars_per_class(_groups(spark, tables_dir, width), _master(spark, tables_dir))
+    closed = br.closed_bars_per_class(_groups(spark, tables_dir, width), _master(spark, tables_dir), _latest(spark, tables_dir, width))
     doubled = dm.scaled_baseline(_baseline(spark, tables_dir), width, doubled=True)
     return al.surge_alerts(closed, doubled, multiple=1, zero_guard=False)
 

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwatch.functions import check_width
 from tickwatch.operators import bars as br
 from tickwatch.operators import calendar as cal
 from tickwatch.operators import dimensions as dm
@@ -38,6 +39,7 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def trade_watch_batch(spark: SparkSession, tables_dir: str, width: int = 1) -> DataFrame:
     """The analysis job over every cleansed tick file; returns the watchlist."""
+    check_width(width)
     database = fresh_database(spark, "trade_watch")
     ticks = normalise_clean_lines(_t(spark, tables_dir, "clean_ticks"))
     return jobs.trade_watch(
@@ -47,6 +49,7 @@ def trade_watch_batch(spark: SparkSession, tables_dir: str, width: int = 1) -> D
 
 def trade_watch_2x_variant(spark: SparkSession, tables_dir: str, width: int = 1) -> DataFrame:
     """The variant analysis job; returns the doubled-baseline alerts."""
+    check_width(width)
     database = fresh_database(spark, "trade_watch_2x")
     ticks = normalise_clean_lines(_t(spark, tables_dir, "clean_ticks"))
     return jobs.trade_watch_2x(
@@ -70,7 +73,7 @@ def replicate_and_cleanse(spark: SparkSession, tables_dir: str, keep_days: int =
     """Replicate and cleanse the raw lines; returns the clean tick table."""
     database = fresh_database(spark, "replicate")
     return jobs.replicate_and_cleanse(
-        spark, _t(spark, tables_dir, "raw_ticks"), _t(spark, tables_dir, "replica_increments"), database, keep_days
+        spark, _t(spark, tables_dir, "raw_ticks"), database, keep_days
     )
 
 
@@ -80,7 +83,7 @@ def replica_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = f"{database}.raw_replica"
     raw = _t(spark, tables_dir, "raw_ticks")
     keyed = raw.withColumns({"trade_date": jobs.file_trade_date("source_file"), "stream_id": jobs.file_stream_id("source_file")})
-    tb.append_new_rows(keyed.select(*jobs.RAW_REPLICA_COLUMNS), table, ["source_file", "src_seq"], ["trade_date", "stream_id"])
+    tb.append_lines(keyed.select(*jobs.RAW_REPLICA_COLUMNS), table, ["source_file", "src_seq"], ["trade_date", "stream_id"])
     return spark.table(table).select(*jobs.RAW_REPLICA_COLUMNS)
 
 
@@ -92,7 +95,7 @@ def expire_raw_partitions(
     table = f"{database}.raw_replica"
     raw = _t(spark, tables_dir, "raw_ticks")
     keyed = raw.withColumns({"trade_date": jobs.file_trade_date("source_file"), "stream_id": jobs.file_stream_id("source_file")})
-    tb.append_new_rows(keyed.select(*jobs.RAW_REPLICA_COLUMNS), table, ["source_file", "src_seq"], ["trade_date", "stream_id"])
+    tb.append_lines(keyed.select(*jobs.RAW_REPLICA_COLUMNS), table, ["source_file", "src_seq"], ["trade_date", "stream_id"])
     return jobs.expire_raw_partitions(spark, table, keep_days, as_of)
 
 

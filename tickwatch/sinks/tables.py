@@ -35,6 +35,20 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+def gathered(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Bring the rows of each partition together, so that it gets few files; large partitions are split again."""
+    return df.hint("rebalance", *partition_cols)
+
+
+def clear_partitions(spark: SparkSession, table: str, days: list, batch_id: int | None = None) -> None:
+    """Drop what an earlier run stored for ``days`` (and its batch), so that a run without rows leaves none."""
+    if not table_exists(spark, table):
+        return
+    stored = [dict(part.split("=", 1) for part in row[0].split("/")) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    of_run = {str(day) for day in days}
+    drop_partitions(spark, table, [p for p in stored if p["trade_date"] in of_run and batch_id in (None, int(p.get("batch_id", 0)))])
+
+
 def overwrite_partitions(df: DataFrame, table: str, partition_cols: list[str], fmt: str = "parquet", options=None) -> None:
     """Write ``df`` into ``table``, replacing exactly the partitions it has rows for.
 
@@ -42,7 +56,7 @@ def overwrite_partitions(df: DataFrame, table: str, partition_cols: list[str], f
     replace only the partitions present in ``df``, so a repeated write leaves
     the table unchanged.
     """
-    spark = df.sparkSession
+    spark, df = df.sparkSession, gathered(df, partition_cols)
     if not table_exists(spark, table):
         writer = df.write.format(fmt).partitionBy(*partition_cols)
         for key, value in (options or {}).items():
@@ -89,24 +103,45 @@ def touched_partitions(df: DataFrame, partition_cols: list[str]) -> F.Column:
     return condition
 
 
-def append_new_rows(df: DataFrame, table: str, key: list[str], partition_cols: list[str]) -> None:
-    """Append rows whose ``key`` is not stored yet; copies within ``df`` count once.
+def append_lines(df: DataFrame, table: str, key: list[str], partition_cols: list[str]) -> None:
+    """Append dump lines that are not stored yet, each once; a complete line replaces its half-written version.
 
-    Rows sharing a key must be exact copies (as replicated dump lines are), so
-    a hash ``distinct`` removes them.  Re-appending the same rows adds nothing.
-    The key must determine the partition (as a file name determines its day
-    and stream), so the anti join reads only the key columns of the partitions
-    ``df`` touches.
+    Versions of a line are exact copies, or half-written ones without price or quantity.  Complete lines are
+    appended and never rewritten.  Incomplete ones lie in partitions of their own (``complete=false``), a few
+    lines per dump file, and only these are written again.  The key must determine the
+    partition, so only the key columns of the partitions that ``df`` touches are read.
     """
     spark = df.sparkSession
-    fresh = df.distinct()
-    if table_exists(spark, table):
-        stored = spark.table(table).where(touched_partitions(fresh, partition_cols)).select(*key)
-        fresh = fresh.join(stored, key, "left_anti")
+    # Kept, as the lines are used several times below.
+    fresh = df.distinct().withColumn("complete", F.col("price").isNotNull() & F.col("qty").isNotNull()).persist()
+    try:
+        parts = [*partition_cols, "complete"]
+        if not table_exists(spark, table):
+            whole = fresh.where("complete")
+            torn = fresh.where("NOT complete").join(whole.select(*key), key, "left_anti").dropDuplicates(key)
+            gathered(whole.unionByName(torn), parts).write.format("parquet").partitionBy(*parts).saveAsTable(table)
+            return
+        stored = spark.table(table).where(touched_partitions(fresh, partition_cols))
+        known = stored.where("complete").select(*key)
         columns = spark.table(table).columns
-        fresh.select(*columns).write.insertInto(table, overwrite=False)
-    else:
-        fresh.write.format("parquet").partitionBy(*partition_cols).saveAsTable(table)
+        new = fresh.where("complete").join(known, key, "left_anti")
+        gathered(new.select(*columns), parts).write.insertInto(table, overwrite=False)
+        # Complete lines are stored by now; what is still torn is what none of them completes.
+        spark.catalog.refreshTable(table)
+        stored = spark.table(table).where(touched_partitions(fresh, partition_cols))
+        before = stored.where("NOT complete")
+        torn = before.unionByName(fresh.where("NOT complete").select(*columns)).dropDuplicates(key)
+        torn = torn.join(stored.where("complete").select(*key), key, "left_anti").persist()
+        try:
+            left = {tuple(row) for row in torn.select(*partition_cols).distinct().collect()}
+            emptied = {tuple(row) for row in before.select(*partition_cols).distinct().collect()} - left
+            if left:
+                overwrite_partitions(torn, table, parts)
+            drop_partitions(spark, table, [dict(zip(parts, [*values, "false"], strict=True)) for values in emptied])
+        finally:
+            torn.unpersist()
+    finally:
+        fresh.unpersist()
 
 
 def drop_partitions(spark: SparkSession, table: str, partitions: list[dict]) -> int:

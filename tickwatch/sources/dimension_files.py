@@ -19,11 +19,17 @@ def _optional(df: DataFrame, name: str) -> F.Column:
     return F.col(lowered[name]) if name in lowered else F.lit(None).cast("string")
 
 
+def _whole(name: str) -> F.Column:
+    """A whole number that may be written as a decimal (``2250.0``), as files with a missing value are; else NULL."""
+    digits = F.regexp_extract(F.trim(name), r"^([+-]?\d+)(\.0*)?$", 1)
+    return digits.try_cast("long").alias(name)
+
+
 def read_token_master_csv(spark: SparkSession, path: str) -> DataFrame:
     """Instrument master: ``token`` and ``Symbol`` (``series`` when present)."""
     df = _read(spark, path)
     return df.select(
-        F.col("token").try_cast("long").alias("token"),
+        _whole("token"),
         F.col("symbol").alias("symbol"),
         _optional(df, "series").alias("series"),
     ).where(F.col("token").isNotNull())
@@ -34,8 +40,8 @@ def read_baseline_csv(spark: SparkSession, path: str) -> DataFrame:
     df = _read(spark, path)
     return df.select(
         F.col("stock").alias("stock"),
-        F.col("normean_quantity").try_cast("long").alias("normean_quantity"),
-        F.col("normean_trd").try_cast("long").alias("normean_trd"),
+        _whole("normean_quantity"),
+        _whole("normean_trd"),
     )
 
 
