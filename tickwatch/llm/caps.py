@@ -86,7 +86,7 @@ def _first_meeting(linked: np.ndarray, filters: list[np.ndarray], current: int)
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each vector with links in a block: how many vectors they add, and the smallest id of its component there."""
     for table in whole_blocks(batches):
-        ids, copies, part, current = (table.column(c).to_numpy() for c in ("vec_id", "copies", "part", "filter"))
+        ids, copies, part, met, current = (table.column(c).to_numpy() for c in ("vec_id", "copies", "part", "met", "filter"))
         vectors, filters = table.column("embedding").combine_chunks(), table.column("filters").combine_chunks()
         ends, listed = filters.offsets.to_numpy(), filters.values.to_numpy()
         found = []
@@ -95,7 +95,7 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             unit = directions(matrix(vectors[a:b]))
             linked = unit @ unit.T >= COSINE
             np.fill_diagonal(linked, False)
-            if part[a:b].min() != part[a:b].max():  # two parts of a bucket meet here, each meets itself elsewhere
+            if part[a] != met[a]:  # two parts of a bucket meet here, each meets itself elsewhere
                 linked &= part[a:b, None] != part[None, a:b]
             rows = np.flatnonzero(linked.any(axis=1))
             if not len(rows):
@@ -153,7 +153,7 @@ def near_vectors(spark: SparkSession, embeddings: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("vec_id"), "parts")
     met = rows.join(shared, keys).withColumn("part", own).withColumn("met", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     place = F.xxhash64(*keys, F.least("part", "met"), F.greatest("part", "met"))
-    met = met.select("vec_id", "filter", "part", place.alias("place")).join(listed.select("vec_id", "embedding", "copies", "filters"), "vec_id")
+    met = met.select("vec_id", "filter", "part", "met", place.alias("place")).join(listed.select("vec_id", "embedding", "copies", "filters"), "vec_id")
     dealt(met).mapInArrow(_verified, "vec_id long, n_links long, linked_to long").write.parquet(f"{out}/links")
     links = spark.read.parquet(f"{out}/links")
 

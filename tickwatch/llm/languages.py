@@ -107,10 +107,10 @@ def _tree_costs(counts: dict[int, np.ndarray], n: int, nodes: np.ndarray, length
     return out
 
 
-def _build(rows: list) -> LanguageModel:
-    languages = sorted({r["lang"] for r in rows})
-    code = np.array([r["code"] for r in rows], dtype=np.uint32)
-    times, lang = np.array([r["times"] for r in rows]), np.array([languages.index(r["lang"]) for r in rows])
+def _build(counts: pa.Table) -> LanguageModel:
+    languages, lang = np.unique(counts.column("lang").to_numpy(), return_inverse=True)
+    languages = [str(name) for name in languages]
+    code, times = counts.column("code").to_numpy().astype(np.uint32), counts.column("times").to_numpy()
     known = np.unique(np.concatenate([code >> np.uint32(8 * k) & np.uint32(255) for k in range(ORDER + 1)] + [[10]]))
     byte_class = np.zeros(256, dtype=np.int64)
     byte_class[known.astype(int)] = np.arange(1, len(known) + 1)
@@ -167,8 +167,8 @@ def train_languages(spark: SparkSession, labelled: DataFrame) -> LanguageModel |
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) / 1_000_003
     sample = usable.join(sizes, "lang").where(chance * F.col("n") < SAMPLE_TEXTS).select("text", "lang")
     counted = sample.mapInArrow(_counts, "lang string, code long, times long").groupBy("lang", "code").agg(F.sum("times").alias("times"))
-    rows = counted.collect()  # bounded by the sample
-    return _build(rows) if rows else None
+    counts = counted.toArrow()  # bounded by the sample
+    return _build(counts) if len(counts) else None
 
 
 def identify_languages(spark: SparkSession, documents: DataFrame, model: LanguageModel | None) -> DataFrame:

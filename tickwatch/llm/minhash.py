@@ -268,7 +268,8 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     rows = spark.read.parquet(f"{out}/open")
     sets = _write_sets(spark, documents, rows, f"{out}/open-sets")
     dealt(rows.join(sets, "doc_id")).mapInArrow(_open_links, "a long, b long").distinct().write.parquet(f"{out}/open-links")
-    links = links.unionByName(spark.read.parquet(f"{out}/open-links"))
+    # The components so far are enough of their links.
+    links = so_far.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).unionByName(spark.read.parquet(f"{out}/open-links"))
     links = links.unionByName(classes.where("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
     components = connected_components(spark, links, f"{out}/all")
     return (
