@@ -67,9 +67,12 @@ def rebuild_conversations(spark: SparkSession, messages: DataFrame) -> DataFrame
     step = 0
     while True:
         above = ups.select("conv_id", F.col("turn").alias("up"), F.col("up").alias("further"))
+        # A message that found no further turn once has arrived, and is not looked up again.
+        under_way, arrived = (ups, None) if step == 0 else (ups.where("moved"), ups.where("NOT moved"))
         step += 1
-        moved = ups.join(above, ["conv_id", "up"], "left")
-        moved.select("conv_id", "turn", F.coalesce("further", "up").alias("up"), F.col("further").isNotNull().alias("moved")).write.parquet(f"{out}/up{step}")
+        moved = under_way.join(above, ["conv_id", "up"], "left")
+        moved = moved.select("conv_id", "turn", F.coalesce("further", "up").alias("up"), F.col("further").isNotNull().alias("moved"))
+        (moved if arrived is None else moved.unionByName(arrived)).write.parquet(f"{out}/up{step}")
         ups = spark.read.parquet(f"{out}/up{step}")
         if not ups.where("moved").limit(1).count():
             break
