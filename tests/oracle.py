@@ -18,6 +18,7 @@ TABLES = (
     "holiday_list",
     "replica_increments",
     "bar_log",
+    "bar_log_ticks",
     "alert_log",
 )
 

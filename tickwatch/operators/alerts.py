@@ -44,14 +44,16 @@ def surge_alerts(bars: DataFrame, per_bar_baseline: DataFrame, multiple: int = 3
     return joined.where(rule).select(*ALERT_COLUMNS)
 
 
-def with_repeat(alerts: DataFrame, day_col: str = "trade_date") -> DataFrame:
+def with_repeat(alerts: DataFrame, day_col: str = "trade_date", apart: tuple[str, ...] = ()) -> DataFrame:
     """Running count of the day's alerts per token over all streams, as of each alert's bucket.
 
+    Alerts that differ in a column of ``apart`` are counted apart.
+
     Alerts sharing a bucket all count.  The window holds one token's alerts of
     one day, at most one per bucket and stream, so it stays small however
     large the tick volume.
     """
-    running = Window.partitionBy(day_col, "token").orderBy("bucket").rangeBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy(day_col, "token", *apart).orderBy("bucket").rangeBetween(Window.unboundedPreceding, 0)
     return alerts.withColumn("repeat", F.count(F.lit(1)).over(running))
 
 
@@ -61,7 +63,7 @@ def ratio_qty() -> F.Column:
 
 
 def on_watchlist(
-    min_repeat: int = MIN_REPEAT, min_trades: int = MIN_TRADES, qty_multiple: int = QTY_MULTIPLE
+    min_repeat: int = MIN_REPEAT, min_trades: int | F.Column = MIN_TRADES, qty_multiple: int = QTY_MULTIPLE
 ) -> F.Column:
     """The watchlist rule; false when the quantity baseline is unknown."""
     return (
@@ -80,3 +82,23 @@ def watchlist(
     """Alerts of instruments that surged at least ``min_repeat`` times that day, with enough trades and quantity."""
     counted = with_repeat(alerts).withColumn("ratio_qty", ratio_qty())
     return counted.where(on_watchlist(min_repeat, min_trades, qty_multiple)).select(*WATCHLIST_COLUMNS)
+
+
+def count_under_settings(
+    bars: DataFrame, per_bar_baseline: DataFrame, multipliers: tuple[int, ...], min_trades: tuple[int, ...]
+) -> DataFrame:
+    """Alerts and watchlist entries, and their instruments, per day under every pair of settings.
+
+    Days on which a setting gives no alert have no row.
+    """
+    known = with_baseline(bars, per_bar_baseline).where(F.col("normean_trd") > 0)
+    tried = known.withColumn("multiplier", F.explode(F.array(*[F.lit(m) for m in multipliers])))
+    alerts = tried.where(F.col("row_count") > F.col("multiplier") * F.col("normean_trd"))
+    counted = with_repeat(alerts, apart=("multiplier",)).withColumn("min_trades", F.explode(F.array(*[F.lit(n) for n in min_trades])))
+    listed = on_watchlist(min_trades=F.col("min_trades"))
+    return counted.groupBy("trade_date", "multiplier", "min_trades").agg(
+        F.count(F.lit(1)).alias("n_alerts"),
+        F.countDistinct("token").alias("n_alert_tokens"),
+        F.count(F.when(listed, F.lit(1))).alias("n_watchlist"),
+        F.countDistinct(F.when(listed, F.col("token"))).alias("n_watchlist_tokens"),
+    )

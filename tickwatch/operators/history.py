@@ -8,7 +8,7 @@ from a later batch; merging re-weights the stored (already floored) prices.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.functions import canonical_symbol, floor_div
@@ -95,13 +95,17 @@ def running_repeats(alert_log: DataFrame) -> DataFrame:
     return counted.select("trade_date", "stream_id", "batch_id", "bucket", "token", "repeat")
 
 
+def _factor(buys: Column, sells: Column) -> Column:
+    """True division; null when nothing was sold."""
+    return F.try_divide(buys.cast("double"), F.nullif(sells, F.lit(0)).cast("double"))
+
+
 def buy_sell_factor(alert_log: DataFrame) -> DataFrame:
     """New buys over new sells across a token's alerts of the day (true division)."""
     per_token = alert_rows(alert_log).groupBy("trade_date", "token").agg(
         F.sum("row_count_buy").alias("buys"), F.sum("row_count_sell").alias("sells")
     )
-    factor = F.try_divide(F.col("buys").cast("double"), F.nullif(F.col("sells"), F.lit(0)).cast("double"))
-    return per_token.select("trade_date", "token", factor.alias("factor_buy"))
+    return per_token.select("trade_date", "token", _factor(F.col("buys"), F.col("sells")).alias("factor_buy"))
 
 
 def watchlist_from_alert_log(
@@ -117,6 +121,65 @@ def watchlist_from_alert_log(
     )
 
 
+def watchlist_buy_sell(alert_log: DataFrame) -> DataFrame:
+    """The watchlist with each instrument's buys over sells: of the whole day, and as known when the alert was raised."""
+    day = Window.partitionBy("trade_date", "token")
+    so_far = day.orderBy("bucket").rangeBetween(Window.unboundedPreceding, 0)
+    over = lambda window: _factor(F.sum("row_count_buy").over(window), F.sum("row_count_sell").over(window))
+    counted = al.with_repeat(alert_rows(alert_log)).withColumns(
+        {"ratio_qty": al.ratio_qty(), "factor_buy": over(day), "factor_buy_so_far": over(so_far)}
+    )
+    return counted.where(al.on_watchlist()).select(
+        *ALERT_LOG_COLUMNS, "repeat", "ratio_qty", "factor_buy", "factor_buy_so_far"
+    )
+
+
+def alert_lead_time(alert_log: DataFrame) -> DataFrame:
+    """Whole minutes from each alert back to its instrument's first alert of the day, and to the one before.
+
+    Alerts sharing a bucket get the same values; the first has 0 minutes and no alert before it.
+    """
+    day = Window.partitionBy("trade_date", "token")
+    earlier = day.orderBy(F.unix_micros("bucket")).rangeBetween(Window.unboundedPreceding, -1)
+    since = lambda start: F.timestamp_diff("MINUTE", start, F.col("bucket"))
+    return alert_rows(alert_log).select(
+        "trade_date", "stream_id", "batch_id", "bucket", "token", "symbol",
+        since(F.min("bucket").over(day)).alias("minutes_since_first"),
+        since(F.max("bucket").over(earlier)).alias("minutes_since_previous"),
+    )
+
+
+BAR_KEYS = ["trade_date", "stream_id", "bucket", "token"]
+BAR_VALUES = {
+    "row_count": "row_count", "sum_qty": "sum_qty", "qty_weighted_price": "price",
+    "row_count_buy": "row_count_buy", "row_count_sell": "row_count_sell",
+}
+
+
+def reconcile_bars(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Bars on which the stored history (as merged by ``merge_bar_log``) and bars rebuilt from ticks disagree.
+
+    Status is ``missing`` (rebuilt only), ``extra`` (stored only) or ``changed``.  The price of a bar stored in
+    several parts was floored part by part, so it may be one lower.
+    """
+    named = lambda side: [F.col(column).alias(f"{side}_{name}") for column, name in BAR_VALUES.items()]
+    both = stored.select(*BAR_KEYS, "n_parts", *named("stored")).join(
+        rebuilt.select(*BAR_KEYS, *named("rebuilt")), BAR_KEYS, "full_outer"
+    )
+    one_lower = (F.col("n_parts") > 1) & (F.col("stored_price") == F.col("rebuilt_price") - 1)
+    agree = F.col("stored_price").eqNullSafe(F.col("rebuilt_price")) | F.coalesce(one_lower, F.lit(False))
+    for name in BAR_VALUES.values():
+        if name != "price":
+            agree = agree & F.col(f"stored_{name}").eqNullSafe(F.col(f"rebuilt_{name}"))
+    status = (
+        F.when(F.col("stored_row_count").isNull(), F.lit("missing"))
+        .when(F.col("rebuilt_row_count").isNull(), F.lit("extra"))
+        .when(~agree, F.lit("changed"))
+    )
+    values = [f"{side}_{name}" for side in ("stored", "rebuilt") for name in BAR_VALUES.values()]
+    return both.withColumn("status", status).where(F.col("status").isNotNull()).select(*BAR_KEYS, "status", *values)
+
+
 def day_alerts(alert_log: DataFrame, day: str) -> DataFrame:
     """Distinct alerts of one day, as published in the daily snapshot."""
     return alert_rows(alert_log.where(F.col("trade_date") == F.lit(day).cast("date")))

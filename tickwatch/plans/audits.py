@@ -184,3 +184,20 @@ def closed_bars_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     ticks = lateness.on_time_lines(normalise_clean_lines(_t(spark, tables_dir, "clean_ticks")), 1)
     closed = br.closed_bars(br.bar_groups(ticks, 1), _t(spark, tables_dir, "token_master"))
     return br.report_bars(closed)
+
+
+def bar_history_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bars that are missing, extra or changed against bars rebuilt from the ticks of their days."""
+    ticks = normalise_clean_lines(_t(spark, tables_dir, "bar_log_ticks"))
+    rebuilt = br.closed_bars(br.bar_groups(ticks, 1), _t(spark, tables_dir, "token_master"))
+    return hs.reconcile_bars(hs.merge_bar_log(_t(spark, tables_dir, "bar_log")), rebuilt)
+
+
+def watchlist_buy_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The watchlist of the stored alerts with each instrument's buy/sell factor."""
+    return hs.watchlist_buy_sell(_t(spark, tables_dir, "alert_log"))
+
+
+def alert_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes since the first and the previous alert of the instrument that day."""
+    return hs.alert_lead_time(_t(spark, tables_dir, "alert_log"))

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwatch.functions import file_trade_date
 from tickwatch.operators import alerts as al
 from tickwatch.operators import bars as br
 from tickwatch.operators import dimensions as dm
+from tickwatch.operators import prices
 from tickwatch.operators.lines import normalise_clean_lines, typed_clean_lines
 from tickwatch.sources.tables import read_table
 
@@ -149,3 +151,38 @@ def doubled_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def baseline_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each instrument has a usable, non-zero baseline."""
     return dm.baseline_coverage(_master(spark, tables_dir), _baseline(spark, tables_dir))
+
+
+def _trades_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalise_clean_lines(read_table(spark, tables_dir, "clean_ticks").where(F.col("msg_type") == "T"))
+
+
+def daily_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-of-day price sheet per instrument."""
+    return prices.daily_price_summary(_trades_only(spark, tables_dir), _master(spark, tables_dir))
+
+
+def alert_follow_through(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price and trading 5, 15 and 30 minutes after each three-times surge alert."""
+    return prices.alert_follow_through(surge_alerts_3x(spark, tables_dir), _trades_only(spark, tables_dir))
+
+
+# Alert settings that the backtest tries, in every combination.
+TRIED_WIDTHS = (1, 5)
+TRIED_MULTIPLIERS = (2, 3, 4, 5)
+TRIED_MIN_TRADES = (20, 30)
+
+
+def alert_rule_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts and watchlist entries that other alert settings would have given, per day and setting."""
+    counts = None
+    for width in TRIED_WIDTHS:
+        closed = br.closed_bars(_groups(spark, tables_dir, width), _master(spark, tables_dir))
+        per_bar = dm.scaled_baseline(_baseline(spark, tables_dir), width)
+        part = al.count_under_settings(closed, per_bar, TRIED_MULTIPLIERS, TRIED_MIN_TRADES).withColumn("width", F.lit(width))
+        counts = part if counts is None else counts.unionByName(part)
+    settings = read_table(spark, tables_dir, "clean_ticks").select(file_trade_date("source_file").alias("trade_date")).distinct()
+    for name, values in (("width", TRIED_WIDTHS), ("multiplier", TRIED_MULTIPLIERS), ("min_trades", TRIED_MIN_TRADES)):
+        settings = settings.withColumn(name, F.explode(F.array(*[F.lit(value) for value in values])))
+    figures = ["n_alerts", "n_alert_tokens", "n_watchlist", "n_watchlist_tokens"]
+    return settings.join(counts, settings.columns, "left").select(*settings.columns, *figures).fillna(0, figures)

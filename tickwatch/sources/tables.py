@@ -21,6 +21,7 @@ TABLES = (
     "holiday_list",
     "replica_increments",
     "bar_log",
+    "bar_log_ticks",
     "alert_log",
 )
 
