@@ -37,7 +37,7 @@ RAW_REPLICA_COLUMNS = [
 ]
 
 
-def _suffix(width: int) -> str:
+def width_suffix(width: int) -> str:
     return "" if width == 1 else f"_{width}min"
 
 
@@ -116,7 +116,7 @@ def trade_watch(
     watchlist of the days processed.
     """
     check_width(width)
-    suffix, days = _suffix(width), days_of(ticks)
+    suffix, days = width_suffix(width), days_of(ticks)
     clean_master, clean_baseline = publish_dimensions(spark, master, baseline, database)
     groups = br.bar_groups(ticks, width)
     history = append_bar_history(br.closed_bars(groups, clean_master), database, batch_id, suffix, days=days)
@@ -139,7 +139,7 @@ def trade_watch_2x(
 ) -> DataFrame:
     """Variant analysis: per-class hold-back, bar history as text with a header, doubled-baseline alerts."""
     check_width(width)
-    suffix, days = f"_per_class{_suffix(width)}", days_of(ticks)
+    suffix, days = f"_per_class{width_suffix(width)}", days_of(ticks)
     clean_master, _ = publish_dimensions(spark, master, baseline, database)
     groups = br.bar_groups(ticks, width)
     history = append_bar_history(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +23,10 @@ from tickwatch.operators.lines import normalise_clean_lines, normalise_raw_lines
 from tickwatch.plans import jobs
 from tickwatch.plans.audits import EXPIRE_AS_OF, KEEP_DAYS, SNAPSHOT_DAY
 from tickwatch.schemas import BAR_COLUMNS
-from tickwatch.session import shared_dir
+from tickwatch.session import fresh_dir, shared_dir
 from tickwatch.sinks import tables as tb
-from tickwatch.sources.tables import read_table
+from tickwatch.sources.tables import read_table, table_path
+from tickwatch.streaming import live
 
 
 def fresh_database(spark: SparkSession, job: str) -> str:
@@ -167,15 +169,42 @@ def trading_day_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return days
 
 
+def _pieces(tables_dir: str) -> str:
+    """The table of pieces as a pattern: a stream reads a folder or what a pattern matches, and a table may be a single file."""
+    return table_path(tables_dir, "dump_pieces") + "*"
+
+
+def replicate_growing_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow dump files that arrive in pieces, and store each complete line once; returns the clean ticks."""
+    database = fresh_database(spark, "growing_dumps")
+    sink = live.DumpReplicator(database, _t(spark, tables_dir, "holiday_list"))
+    live.start_live_job(spark, _pieces(tables_dir), fresh_dir(spark, "live-checkpoint"), sink).awaitTermination()
+    return spark.table(f"{database}.clean_ticks").select(
+        "source_file", "trade_date", "stream_id", "seq", "msg_type", "c2", "c3", "c4", "price", "qty", "ts", "src_seq"
+    )
+
+
+def live_trade_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analyse dump files while they grow; returns the closed bars of both widths, marked as alerts and watchlist entries."""
+    database = fresh_database(spark, "live_watch")
+    baseline = _t(spark, tables_dir, "norm_baseline")
+    sink = live.LiveWatch(database, _t(spark, tables_dir, "holiday_list"), _t(spark, tables_dir, "token_master"), baseline)
+    live.start_live_job(spark, _pieces(tables_dir), fresh_dir(spark, "live-checkpoint"), sink).awaitTermination()
+    history = {width: spark.table(f"{database}.bar_history{jobs.width_suffix(width)}") for width in sink.widths}
+    return reduce(DataFrame.unionByName, [live.watched_bars(bars, baseline, width) for width, bars in history.items()])
+
+
 __all__ = [
     "closed_bars",
     "daily_alert_snapshot",
     "expire_raw_partitions",
     "holiday_calendar",
+    "live_trade_watch",
     "load_token_master",
     "malformed_tick_rows",
     "replica_append",
     "replicate_and_cleanse",
+    "replicate_growing_dumps",
     "trade_watch_2x_variant",
     "trade_watch_batch",
     "trade_watch_from_raw",

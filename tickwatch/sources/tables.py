@@ -23,6 +23,7 @@ TABLES = (
     "bar_log",
     "bar_log_ticks",
     "alert_log",
+    "dump_pieces",
 )
 
 
