@@ -101,3 +101,18 @@ def test_quotations_are_linked_and_removed(spark):
     }
     links = {(r.turn, r.level, r.of_turn) for r in quotes.quotation_links(table).where("conv_id = 1").collect()}
     assert links == {(1, 1, 0), (3, 1, 1), (3, 2, 0), (4, 1, 2)}
+
+
+def test_recurring_lines_are_linked_to_the_message_quoted(spark, monkeypatch):
+    mail = lambda *lines: "\n".join(["Hi,", *lines, "Thanks,", "Bob"])
+    quote = lambda text, answer: "\n".join(["> " + line for line in text.split("\n")] + [answer])
+    # Made-up turns: greetings, sign-offs and whole messages come back.
+    said = [
+        mail("The first."), mail("The second."), mail("The third."), quote(mail("The second."), "Seen."), "ok", "No.", "ok", quote("ok", "Good."),
+        "Yes.\nNow.", "Yes.\nLater.", "Not now.\nNow.", quote("Yes.\nNow.", "Fine."),
+    ]
+    table = spark.createDataFrame([(1, i, "user", text) for i, text in enumerate(said)], "conv_id long, turn long, role string, text string")
+    for turns in (1000, 2):
+        monkeypatch.setattr(quotes, "TURNS", turns)
+        found = {r.turn: (r.reply_to, r.thread, r.position) for r in quotes.rebuild_conversations(spark, table).collect()}
+        assert {t: f for t, f in found.items() if f[0] is not None} == {3: (1, 1, 2), 7: (6, 6, 2), 11: (8, 8, 2)}

@@ -2,8 +2,8 @@
 
 Mail programs put ``>`` before quoted lines, once more for every level.  A message's own
 lines are indexed by a hash of their normalised text; quoted passages are looked up there, which tells
-what message they come from.  The message that most of the outermost quotation comes from
-is the one replied to.  Messages come back without quotations, in an order in which
+what messages they can come from.  The message that says most of the outermost quotation is the one
+replied to, and of several such the nearest.  Messages come back without quotations, in an order in which
 every reply follows what it answers.
 """
 
@@ -16,7 +16,7 @@ from tickwatch.session import fresh_dir
 
 MARKS = r"^((?:[ \t]*>)*)[ \t]?"
 
-# Turns of a conversation numbered in one task.
+# Turns of a conversation numbered, or searched for a passage, in one task.
 TURNS = 1000
 
 
@@ -40,16 +40,34 @@ def without_quotes(text: Column) -> Column:
 def quotation_links(messages: DataFrame) -> DataFrame:
     """``conv_id, turn, level, of_turn, n_passages``: what each message quotes at each level, and from where.
 
-    A passage said more than once counts for the first message that has it.
+    Lines recur, so a quotation is held against several earlier messages: for each of its passages and for the
+    quotation as a whole, the nearest one that says it.  ``n_passages`` counts all passages that the two have in common.
     """
+    spark = messages.sparkSession
+    out = fresh_dir(spark, "passages")
     lines = messages.where("conv_id IS NOT NULL AND turn IS NOT NULL").select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("line"))
     lines = lines.select("conv_id", "turn", quote_level(F.col("line")).alias("level"), passage_hash(F.col("line")).alias("passage")).where("passage IS NOT NULL")
-    said = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("of_turn"))
-    quoted = lines.where("level > 0").groupBy("conv_id", "turn", "level", "passage").agg(F.count("*").alias("n"))
-    return (
-        quoted.join(said, ["conv_id", "passage"]).where("of_turn < turn")
-        .groupBy("conv_id", "turn", "level", "of_turn").agg(F.sum("n").alias("n_passages"))
-    )
+    lines.groupBy("conv_id", "turn", "level").agg(F.array_sort(F.collect_set("passage")).alias("passages")).write.parquet(out)
+    parts = spark.read.parquet(out).withColumn("stretch", F.floor(F.col("turn") / TURNS))
+
+    key = F.explode(F.array_union("passages", F.array(F.xxhash64("passages")))).alias("key")
+    keys = parts.select("conv_id", "turn", "level", "stretch", key)
+    place = ["conv_id", "key", "stretch"]
+    said = F.when(F.col("level") == 0, F.col("turn"))
+    nearest = F.max(said).over(Window.partitionBy(*place).orderBy("turn").rangeBetween(Window.unboundedPreceding, -1))
+    quoted = keys.withColumn("nearest", nearest).where("level > 0")
+    # Only long conversations have earlier stretches to look at.
+    long = parts.where(F.col("stretch") != 0).select("conv_id").distinct()
+    ends = keys.join(F.broadcast(long), "conv_id", "left_semi").groupBy(*place).agg(F.max(said).alias("last"))
+    earlier = Window.partitionBy("conv_id", "key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = ends.select(*place, F.max("last").over(earlier).alias("before")).where("before IS NOT NULL")
+    origins = quoted.join(before, place, "left").select("conv_id", "turn", "level", F.coalesce("nearest", "before").alias("of_turn"))
+    origins = origins.where("of_turn IS NOT NULL").distinct()
+
+    quotations = parts.where("level > 0").select("conv_id", "turn", "level", F.col("passages").alias("quoted"))
+    sayings = parts.where("level = 0").select("conv_id", F.col("turn").alias("of_turn"), F.col("passages").alias("said"))
+    both = origins.join(quotations, ["conv_id", "turn", "level"]).join(sayings, ["conv_id", "of_turn"])
+    return both.select("conv_id", "turn", "level", "of_turn", F.size(F.array_intersect("quoted", "said")).alias("n_passages"))
 
 
 def rebuild_conversations(spark: SparkSession, messages: DataFrame) -> DataFrame:
