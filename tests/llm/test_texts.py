@@ -116,6 +116,25 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in odd.values())
 
 
+def test_languages_are_learned_from_long_texts(spark):
+    rng = random.Random(11)
+    make = lambda parts, n: " ".join("".join(rng.choices(parts, k=2)) for _ in range(n))
+    parts = {"xa": ["the", "ing", "er", "on"], "xb": ["eau", "que", "le", "ion"]}
+    rows = [(i, make(parts[lang], 12_000), lang) for i, lang in enumerate(["xa", "xb"] * 3)]
+    assert min(len(text) for _, text, _ in rows) > 50_000
+    model = languages.train_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    short = [make(parts[lang], 20) for lang in parts]
+    assert [r.lang_pred for r in languages.identify_languages(spark, documents(spark, short), model).orderBy("doc_id").collect()] == list(parts)
+
+
+def test_a_long_text_has_the_same_contexts_in_slices():
+    data = np.frombuffer(random.Random(12).randbytes(1000), dtype=np.uint8)
+    offsets = np.array([0, len(data)])
+    for most in (1, 2, 7, 999, 1000):
+        slices = list(languages._context_slices(data, offsets, most))
+        assert len(slices) == -(-1000 // most) and np.concatenate(slices).tolist() == languages._contexts(data, offsets).tolist()
+
+
 def test_quality_rules_separate_held_out_texts(spark):
     rng = random.Random(8)
     good = lambda: " ".join(words(rng, 60)) + "."

@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwatch.llm.shingles import text_slices
+from tickwatch.llm.shingles import SLICE_BYTES, text_slices
 from tickwatch.llm.workers import prepare
 
 ORDER = 3
 
-# Training texts per language (about), and the longest one used, in bytes: together they bound the model.
-SAMPLE_TEXTS, SAMPLE_BYTES = 500, 50_000
+# Training texts per language (about).  They are counted whole, whatever their length.
+SAMPLE_TEXTS = 500
 
 # A context seen less often is not kept, and its next shorter one is used.
 LEAST_SEEN = 8
@@ -49,14 +49,26 @@ def _contexts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return code
 
 
+def _context_slices(data: np.ndarray, offsets: np.ndarray, most: int = SLICE_BYTES) -> Iterator[np.ndarray]:
+    """The contexts of a run of texts; those of a single long text come in slices."""
+    if len(offsets) > 2 or len(data) <= most:
+        yield _contexts(data, offsets)
+        return
+    for start in range(0, len(data), most):
+        before = min(start, ORDER)
+        part = data[start - before : start + most]
+        yield _contexts(part, np.array([0, len(part)]))[before:]
+
+
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names = batch.column("lang").to_pylist()
         for name in sorted(set(names)):
             texts = batch.column("text").filter(pa.array([n == name for n in names]))
             for _, data, offsets in text_slices(texts):
-                codes, times = np.unique(_contexts(data, offsets), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(codes)), pa.array(codes.astype(np.int64)), pa.array(times)], names=["lang", "code", "times"])
+                for contexts in _context_slices(data, offsets):
+                    codes, times = np.unique(contexts, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([name] * len(codes)), pa.array(codes.astype(np.int64)), pa.array(times)], names=["lang", "code", "times"])
 
 
 @dataclass
@@ -159,15 +171,15 @@ class _Sparse:
 def train_languages(spark: SparkSession, labelled: DataFrame) -> LanguageModel | None:
     """Learn from ``labelled`` (``doc_id, text, lang``); None if it has no text with a language.
 
-    About ``SAMPLE_TEXTS`` texts per language are used, chosen by a hash of their rows.
+    About ``SAMPLE_TEXTS`` texts per language are used, chosen by a hash of their rows among texts of every length.
     """
     prepare(spark)
-    usable = labelled.where(F.col("lang").isNotNull() & (F.octet_length("text") <= SAMPLE_BYTES)).select("doc_id", "text", "lang")
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
     sizes = usable.groupBy("lang").agg(F.count("*").alias("n"))
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) / 1_000_003
     sample = usable.join(sizes, "lang").where(chance * F.col("n") < SAMPLE_TEXTS).select("text", "lang")
     counted = sample.mapInArrow(_counts, "lang string, code long, times long").groupBy("lang", "code").agg(F.sum("times").alias("times"))
-    counts = counted.toArrow()  # bounded by the sample
+    counts = counted.toArrow()  # one row per context, of which long texts repeat most
     return _build(counts) if len(counts) else None
 
 
