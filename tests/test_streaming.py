@@ -173,6 +173,31 @@ def test_slow_stream_holds_merged_bars_back(spark):
     assert merged == [(15, 3, 10, 1004, 3, 2, 2), (16, 1, 2, 1005, 1, 1, 1)]
 
 
+def test_late_stream_reopens_merged_minutes(spark):
+    master = usable_token_master(spark.createDataFrame([(101, "AAA", "EQ"), (102, "BBB", "EQ")], "token long, symbol string, series string"))
+    base = os.path.join(shared_dir(spark), "tests", uuid.uuid4().hex)
+    database = fresh_database(spark, "test_late_stream")
+    sink = sj.BarBatchSink(database, master, merge_streams=True)
+    second = "DUMP_20201030_073002.csv_Clean"
+    late = [
+        (1, "T", "1", "2", "101", 1010, 3, "2020-10-30 09:15:05", second),
+        (2, "X", "4", "101", "S", 1010, 1, "2020-10-30 09:16:00", second),
+        (3, "X", "4", "101", "S", 1010, 1, "2020-10-30 09:18:00", second),
+    ]
+
+    def merged():
+        sj.start_bar_stream(spark, f"{base}/landing", f"{base}/checkpoint", sink).awaitTermination()
+        return sorted((r.bucket.minute, r.row_count, r.sum_qty, r.n_streams) for r in spark.table(f"{database}.merged_bars").collect())
+
+    land(spark, f"{base}/landing", BOOK_LINES)
+    assert merged() == [(15, 2, 7, 1), (16, 1, 2, 1)]
+    # The second stream has passed 09:15 only, then all minutes.
+    spark.createDataFrame(late[:2], CLEAN).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+    assert merged() == [(15, 3, 10, 2)]
+    spark.createDataFrame(late[2:], CLEAN).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+    assert [row[:3] for row in merged()] == [(15, 3, 10), (16, 1, 2)]
+
+
 def test_idle_file_state_is_dropped_without_output(book_lines):
     advance, state = make_clock(1, idle_timeout_ms=1000), HeldState()
     list(advance((FILE,), iter([book_lines]), state))
