@@ -75,8 +75,15 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the mixture, and check it by decoding."""
-    return queries.encoded_documents(spark, docs)
+    """Encode the mixture, and check it by decoding.
+
+    ``token_ids`` has little-endian unsigned 32-bit integers.  ``same_text`` tells whether they decode to the document's text.
+    """
+    given = F.sha2(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 256)
+    # The digest of the text travels with the id, as ids need not be unique in a mixture.
+    encoded = queries.documents_with_ids(spark, docs.withColumn("doc_id", F.struct("doc_id", given.alias("given_sha256"))))
+    same = F.col("doc_id.given_sha256") == F.col("decoded_sha256")
+    return encoded.withColumn("same_text", same).withColumn("doc_id", F.col("doc_id.doc_id"))
 
 
 STAGES = [

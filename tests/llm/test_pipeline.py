@@ -1,10 +1,14 @@
-"""The stages of the corpus pipeline on documents without an id or with one that others have.
+"""The stages of the corpus pipeline, also on documents without an id or with one that others have.
 
 All texts here are made up for the tests.
 """
 
+import os
 import random
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
@@ -34,3 +38,13 @@ def test_documents_without_an_id_are_taken_at_most_twice(spark):
     docs = spark.createDataFrame([(None, sentence(i, 5 + i % 30), "xa", "ab"[i % 4 == 0]) for i in range(200)], DOCUMENT)
     taken = corpus_pipeline.weighted_sources(spark, docs, "").groupBy("doc_id", "text").count().collect()
     assert taken and all(r.doc_id is None and r["count"] <= 2 for r in taken)
+
+
+def test_the_mixture_comes_with_its_token_ids(spark, vocabularies):
+    library = Tokenizer.from_file(os.path.join(vocabularies, "byte_bpe_50k.json"))
+    texts = {1: sentence(1), 2: "é 日本 😀\n", 3: None}
+    docs = spark.createDataFrame([(i, t, "xa", "s") for i, t in [*texts.items(), (1, texts[1])]], DOCUMENT)
+    found = corpus_pipeline.tokens(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in found) == [1, 1, 2, 3] and all(r.same_text for r in found)
+    for row in found:
+        assert np.frombuffer(row.token_ids, dtype="<u4").tolist() == library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids

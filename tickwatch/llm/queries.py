@@ -101,16 +101,21 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest.nearest_vectors(spark, _table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
-def encoded_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """Number of tokens of each document, with digests of its ids and of the text decoded from them."""
+def documents_with_ids(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """The token ids of each document and their number, with digests of the ids and of the text decoded from them."""
     path = tokenizer_file("byte_bpe_50k.json")
     decoded = bpe.decode_ids(spark, bpe.encode_texts(spark, documents, path), path)
     return decoded.select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"),
+        F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"), "token_ids",
     )
 
 
+def encoded_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Number of tokens of each document, with digests of its ids and of the text decoded from them."""
+    return documents_with_ids(spark, documents).drop("token_ids")
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded."""
     return encoded_documents(spark, _table(spark, tables_dir, "documents"))
