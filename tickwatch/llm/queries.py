@@ -11,7 +11,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwatch.llm import bpe, caps, languages, minhash, mixing, nearest, quality, quotes, token_files, warc
+from tickwatch.llm import bpe, caps, hard_negatives, languages, minhash, mixing, nearest, periodic, quality, quotes, token_files, toxicity, warc
 from tickwatch.session import fresh_dir
 from tickwatch.sources.tables import table_path
 
@@ -25,9 +25,9 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def held_out(doc_id: Column) -> Column:
-    """True for the fifth of the documents that no model learns from."""
-    return F.crc32(doc_id.cast("string")) % 5 == 0
+def held_out(doc_id: Column, parts: int = 5, part: int = 0) -> Column:
+    """True for the fifth (or another part) of the documents that no model learns from."""
+    return F.crc32(doc_id.cast("string")) % parts == part
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,3 +119,30 @@ def encoded_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded."""
     return encoded_documents(spark, _table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance of each document to be toxic, with its toxic passages."""
+    documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    unseen = held_out(F.col("doc_id"), 3, 1)
+    model = toxicity.train_toxicity(spark, documents, labels.where(~unseen))
+    scored = toxicity.score_toxicity(spark, documents, model)
+    return scored.select("doc_id", unseen.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
+
+
+def repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """The runs of repeating words in each document: their number, the one with most periods, and digests of all runs and of the text without them."""
+    found = periodic.periodic_runs(spark, documents)
+    more = lambda run, best: best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    strongest = F.reduce("runs", F.lit(None).cast(periodic.RUN), lambda best, run: F.when(more(run, best), run).otherwise(best))
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    return found.withColumn("best", strongest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def mined_negatives(spark: SparkSession, embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector and its positives."""
+    return hard_negatives.hard_negatives(spark, embeddings, F.col("vec_id") % 100 == 0)
