@@ -2,10 +2,10 @@
 
 The text added to each dump file since the last look arrives as a numbered piece.  Every
 micro-batch turns new pieces into lines, stores them, and moves the bars of each width
-on.  What is carried from one micro-batch to the next lies in tables by ``batch_id``: per file
-the text after its last line feed and its newest bucket, and the sums of bars that may still be
-filling.  A micro-batch reads only what earlier ones stored and replaces its own
-partitions, so one that Spark repeats after a failure leaves the same rows.
+on.  What a micro-batch leaves to the next one lies in tables under its ``batch_id``: per file
+the text after its last line feed and pieces that came too early, and the sums of bars that may still be
+filling.  A micro-batch reads only that and replaces its own
+partitions, so one that Spark repeats after a failure leaves the same rows, and its cost does not grow through the day.
 """
 
 from __future__ import annotations
@@ -15,35 +15,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwatch.functions import check_width, decode_ns_since_1980, tick_side, tick_token
-from tickwatch.functions.numeric import NOTIONAL_TYPE
 from tickwatch.operators import alerts as al
 from tickwatch.operators import bars as br
 from tickwatch.operators import calendar as cal
 from tickwatch.operators import dimensions as dm
 from tickwatch.operators.joins import join_dimension
-from tickwatch.operators.lateness import judge_lateness
 from tickwatch.operators.lines import with_file_keys
 from tickwatch.operators.pieces import first_lines, parse_raw_lines, split_pieces
 from tickwatch.plans import jobs
 from tickwatch.session import require_utc
 from tickwatch.sinks import tables as tb
+from tickwatch.streaming.open_bars import advance_bars
 
 PIECE_SCHEMA = "source_file string, piece_no long, read_at timestamp, piece string"
 LINE_PARTITIONS = ["trade_date", "stream_id", "batch_id"]
 
 
-def _before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    """What earlier micro-batches stored in ``table``; None if it does not exist yet."""
-    return spark.table(table).where(F.col("batch_id") < batch_id) if tb.table_exists(spark, table) else None
+END_COLUMNS = ["source_file", "piece_no", "piece", "last_line", "waiting"]
 
 
 class DumpReplicator:
     """``foreachBatch`` sink that stores every complete line of growing dumps once.
 
     Tables: ``raw_replica`` (all readable lines), ``clean_ticks`` (without ``M`` messages, times decoded),
-    ``unreadable_lines``, and ``file_ends`` (per file the newest piece, the text after the last line feed and the
-    last complete line).  Files of days on which the exchange is closed are skipped.  The
-    pieces of a file must arrive in order; copies count once.
+    ``unreadable_lines``, and ``file_ends`` (after each micro-batch, per file the last piece used, the text after its last line feed and the
+    last complete line; also pieces that wait).  Files of days on which the exchange is closed are skipped.  A file's pieces are
+    numbered from 1; one that arrives before its turn waits until those before it have come.  Copies count once.
     """
 
     def __init__(self, database: str, holidays: DataFrame):
@@ -54,37 +51,55 @@ class DumpReplicator:
         return f"{self.database}.{name}"
 
     def __call__(self, pieces: DataFrame, batch_id: int) -> None:
-        spark = pieces.sparkSession
+        spark, ends = pieces.sparkSession, self.table("file_ends")
         pieces = with_file_keys(pieces.select("source_file", "piece_no", "piece"))
-        pieces = cal.on_trading_days(pieces, cal.trading_days(cal.file_dates(pieces), self.holidays))
-        new = pieces.dropDuplicates(["source_file", "piece_no"]).select("source_file", "piece_no", "piece", F.lit(False).alias("carried"))
-        ends = _before(spark, self.table("file_ends"), batch_id)
-        if ends is not None:
-            # One row per file.
-            last = ends.groupBy("source_file").agg(F.max_by(F.struct("piece_no", "piece", "last_line"), "batch_id").alias("last"))
-            new = new.join(F.broadcast(last.select("source_file", F.col("last.piece_no").alias("done"))), "source_file", "left")
-            new = new.where("done IS NULL OR piece_no > done").drop("done")
-            seen = last.join(F.broadcast(new.select("source_file").distinct()), "source_file", "left_semi").select("source_file", "last.*")
-            new = new.unionByName(seen.select("source_file", "piece_no", "piece", F.lit(True).alias("carried")))
+        pieces = cal.on_trading_days(pieces, cal.trading_days(cal.file_dates(pieces), self.holidays)).select("source_file", "piece_no", "piece")
+        if tb.table_exists(spark, ends):
+            before = spark.table(ends).where(F.col("batch_id") == batch_id - 1).select(*END_COLUMNS)
+        else:
+            before = spark.createDataFrame([], "source_file string, piece_no long, piece string, last_line long, waiting boolean")
+        used = before.where("NOT waiting")
+        pieces = pieces.unionByName(before.where("waiting").select(*pieces.columns)).dropDuplicates(["source_file", "piece_no"])
+        pieces = pieces.join(F.broadcast(used.select("source_file", F.col("piece_no").alias("done"))), "source_file", "left")
+        pieces = pieces.withColumn("done", F.coalesce("done", F.lit(0))).where("piece_no > done").persist()
+        # A piece's turn has come if all numbers from the last used one up to it are there.  One row per file.
+        place = F.row_number().over(Window.partitionBy("source_file").orderBy("piece_no"))
+        ready = pieces.select("source_file", "piece_no", "done", place.alias("place")).where("piece_no = done + place")
+        ready = ready.groupBy("source_file").agg(F.max("piece_no").alias("upto"))
+        turned = pieces.join(F.broadcast(ready), "source_file", "left").withColumn("waiting", F.col("upto").isNull() | (F.col("piece_no") > F.col("upto")))
+        seen = used.join(F.broadcast(ready), "source_file", "left")
+        new = turned.where("NOT waiting").select("source_file", "piece_no", "piece", F.lit(False).alias("carried"))
+        new = new.unionByName(seen.where("upto IS NOT NULL").select("source_file", "piece_no", "piece", F.lit(True).alias("carried")))
         lines, left = split_pieces(new)
         lines = parse_raw_lines(lines).persist()
         try:
             self._store_lines(spark, lines, batch_id)
-            complete = lines.where("readable").groupBy("source_file").agg(F.max("src_seq").alias("last_line"))
-            if ends is not None:
-                complete = complete.unionByName(seen.select("source_file", "last_line")).groupBy("source_file").agg(F.max("last_line").alias("last_line"))
-            left = left.join(F.broadcast(complete), "source_file", "left")
-            tb.overwrite_partitions(tb.with_batch_id(left, batch_id), self.table("file_ends"), ["batch_id"])
+            complete = lines.where("readable").select("source_file", F.col("src_seq").alias("last_line")).unionByName(used.select("source_file", "last_line"))
+            left = left.join(F.broadcast(complete.groupBy("source_file").agg(F.max("last_line").alias("last_line"))), "source_file", "left")
+            state = left.withColumn("waiting", F.lit(False)).select(*END_COLUMNS)
+            state = state.unionByName(seen.where("upto IS NULL").select(*END_COLUMNS))
+            state = state.unionByName(turned.where("waiting").withColumn("last_line", F.lit(None).cast("long")).select(*END_COLUMNS))
+            tb.overwrite_partitions(tb.with_batch_id(state, batch_id), ends, ["batch_id"])
         finally:
             lines.unpersist()
+            pieces.unpersist()
+
+    def _stored_keys(self, spark: SparkSession, lines: DataFrame, batch_id: int) -> DataFrame | None:
+        """Keys of stored lines within the ranges of numbers that ``lines`` has in each file: few files are read for it."""
+        if not tb.table_exists(spark, self.table("raw_replica")):
+            return None
+        ranges = lines.groupBy("trade_date", "source_file").agg(F.min("src_seq").alias("low"), F.max("src_seq").alias("high")).collect()
+        near = F.lit(False)
+        for file in ranges:  # one row per dump file that the micro-batch adds to
+            near = near | ((F.col("trade_date") == file.trade_date) & (F.col("source_file") == file.source_file) & F.col("src_seq").between(file.low, file.high))
+        return spark.table(self.table("raw_replica")).where((F.col("batch_id") < batch_id) & near).select("source_file", "src_seq")
 
     def _store_lines(self, spark: SparkSession, lines: DataFrame, batch_id: int) -> None:
         unreadable = with_file_keys(lines.where("NOT readable").select("source_file", "piece_no", "place", "line"))
         tb.overwrite_partitions(tb.with_batch_id(unreadable, batch_id), self.table("unreadable_lines"), LINE_PARTITIONS)
         raw = with_file_keys(first_lines(lines))
-        stored = _before(spark, self.table("raw_replica"), batch_id)
-        if stored is not None:
-            known = stored.where(F.col("trade_date").isin(jobs.days_of(raw))).select("source_file", "src_seq")
+        known = self._stored_keys(spark, raw, batch_id)
+        if known is not None:
             raw = raw.join(known, ["source_file", "src_seq"], "left_anti")
         tb.overwrite_partitions(tb.with_batch_id(raw.select(*jobs.RAW_REPLICA_COLUMNS), batch_id), self.table("raw_replica"), LINE_PARTITIONS)
         fresh = spark.table(self.table("raw_replica")).where(F.col("batch_id") == batch_id)
@@ -113,34 +128,14 @@ class LiveWatch:
 
     def _advance(self, spark: SparkSession, width: int, batch_id: int) -> None:
         suffix = jobs.width_suffix(width)
-        sums, clocks = f"{self.database}.bar_sums{suffix}", f"{self.database}.file_clocks{suffix}"
         lines = spark.table(f"{self.database}.clean_ticks").where(F.col("batch_id") == batch_id)
         ticks = lines.withColumns({"token": tick_token(), "side": tick_side()}).drop("batch_id")
-        earlier = _before(spark, clocks, batch_id)
-        if earlier is None:
-            known = lines.select("source_file", F.lit(None).cast("timestamp").alias("clock")).limit(0)
-        else:
-            known = earlier.groupBy("source_file").agg(F.max("newest_bucket").alias("clock"))
-        judged = judge_lateness(ticks, width, order="src_seq").where("NOT late").join(F.broadcast(known), "source_file", "left")
-        on_time = judged.where("clock IS NULL OR bucket >= clock").drop("bucket", "newest_bucket", "late", "clock")
-        tb.overwrite_partitions(tb.with_batch_id(br.bar_groups(on_time, width), batch_id), sums, ["trade_date", "batch_id"])
-
-        fresh = spark.table(sums).where(F.col("batch_id") == batch_id)
-        now = fresh.groupBy("source_file").agg(F.max("bucket").alias("newest_bucket"))
-        tb.overwrite_partitions(tb.with_batch_id(now, batch_id), clocks, ["batch_id"])
-        # Bars from the bucket that was the newest until now, up to the one that is; each is closed once.
-        fronts = now.join(known, "source_file", "left")
-        days = jobs.days_of(fresh)
-        filled = spark.table(sums).where((F.col("batch_id") <= batch_id) & F.col("trade_date").isin(days)).join(F.broadcast(fronts), "source_file")
-        filled = filled.where("bucket < newest_bucket AND (clock IS NULL OR bucket >= clock)")
-        closed = filled.groupBy(*br.GROUP_KEYS).agg(
-            *[F.sum(name).alias(name) for name in ("row_count", "sum_qty", "row_count_buy", "row_count_sell")],
-            F.sum("notional").cast(NOTIONAL_TYPE).alias("notional"),
-        )
+        closed = advance_bars(ticks, self.database, width, batch_id, order="src_seq", suffix=suffix)
         history = jobs.append_bar_history(br.complete_bars(closed, self.master), self.database, batch_id, suffix)
         bars = spark.table(history).where(F.col("batch_id") == batch_id)
         alerts = al.surge_alerts(bars, dm.scaled_baseline(self.baseline, width))
         jobs.append_alert_log(alerts, self.database, batch_id, suffix)
+        days = jobs.days_of(spark.table(f"{self.database}.alert_log{suffix}").where(F.col("batch_id") == batch_id))
         jobs.refresh_day_reports(spark, self.database, days, suffix)
 
 
