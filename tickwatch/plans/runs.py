@@ -12,6 +12,7 @@ import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwatch.functions import check_width
 from tickwatch.operators import bars as br
@@ -22,9 +23,10 @@ from tickwatch.operators import quality as qa
 from tickwatch.operators.lines import normalise_clean_lines, normalise_raw_lines
 from tickwatch.plans import jobs
 from tickwatch.plans.audits import EXPIRE_AS_OF, KEEP_DAYS, SNAPSHOT_DAY
-from tickwatch.schemas import BAR_COLUMNS
+from tickwatch.schemas import ALERT_LOG_COLUMNS, BAR_COLUMNS, BAR_LOG_COLUMNS
 from tickwatch.session import fresh_dir, shared_dir
 from tickwatch.sinks import tables as tb
+from tickwatch.sinks.versions import DayView, publish_report
 from tickwatch.sources.tables import read_table, table_path
 from tickwatch.streaming import live
 
@@ -113,9 +115,23 @@ def closed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_alert_snapshot(spark: SparkSession, tables_dir: str, day: str = SNAPSHOT_DAY) -> DataFrame:
     """Publish one day's alerts as a snapshot report that replaces the previous one."""
     database = fresh_database(spark, "snapshot")
-    table = f"{database}.alert_snapshot"
-    tb.replace_table(hs.day_alerts(_t(spark, tables_dir, "alert_log"), day), table)
-    return spark.table(table)
+    return publish_report(hs.day_alerts(_t(spark, tables_dir, "alert_log"), day), f"{database}.alert_snapshot")
+
+
+def compact_live_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the many small files of each finished day in the bar history and the alert log; returns both tables as readers find them.
+
+    Both are stored first as the live job leaves them, one partition per day, stream and micro-batch.
+    """
+    database = fresh_database(spark, "compact")
+    found = []
+    for name, columns in (("bar_log", BAR_LOG_COLUMNS), ("alert_log", ALERT_LOG_COLUMNS)):
+        rows = hs.distinct_log_rows(_t(spark, tables_dir, name).select(*columns))
+        tb.overwrite_partitions(rows, f"{database}.{name}", ["trade_date", "stream_id", "batch_id"])
+        view = DayView(spark, f"{database}.{name}")
+        view.compact()
+        found.append(view.read().withColumn("table_name", F.lit(name)))
+    return found[0].unionByName(found[1], allowMissingColumns=True).select("table_name", *ALERT_LOG_COLUMNS)
 
 
 def load_token_master(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,6 +212,7 @@ def live_trade_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 __all__ = [
     "closed_bars",
+    "compact_live_tables",
     "daily_alert_snapshot",
     "expire_raw_partitions",
     "holiday_calendar",
