@@ -7,14 +7,12 @@ what remains is compiled into one Spark column expression over the statistics.
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +22,8 @@ from tickwatch.llm.workers import prepare
 # Labelled documents used for training, about.
 SAMPLE_ROWS = 10_000
 
-TREES, DEPTH, PENALTY = 20, 3, 0.002
+TREES, DEPTH, BINS = 20, 3, 32
+PENALTY, STEPS = 0.002, 400
 
 STATISTICS = ("n_words", "word_length", "upper", "digits", "marks", "symbols", "repeated", "distinct", "line_words")
 
@@ -92,39 +91,91 @@ def holds(conditions: tuple[Condition, ...]) -> Column:
     return out
 
 
-def tree_paths(described: str) -> set[tuple[Condition, ...]]:
-    """All paths of a forest from its description: the conditions on the way to each inner node or leaf."""
-    paths, path = set(), []
-    for line in described.splitlines():
-        if found := re.match(r"( *)(?:If|Else) \(feature (\d+) (<=|>) ([-+.\dE]+)\)", line):
-            depth = len(found[1])
-            path = [step for step in path if step[0] < depth] + [(depth, (STATISTICS[int(found[2])], found[3], float(found[4])))]
-            paths.add(tuple(sorted(condition for _, condition in path)))
-        elif line.lstrip().startswith("Tree"):
-            path = []
+def _fits(values: np.ndarray, path: tuple[Condition, ...]) -> np.ndarray:
+    """``holds`` for rows of statistics."""
+    out = np.ones(len(values), dtype=bool)
+    for name, sign, threshold in path:
+        column = values[:, STATISTICS.index(name)]
+        out &= column <= threshold if sign == "<=" else column > threshold
+    return out
+
+
+def grow_paths(values: np.ndarray, good: np.ndarray, random: np.random.Generator) -> set[tuple[Condition, ...]]:
+    """The paths from the root to every inner node and leaf of one tree, grown on half of the rows."""
+    half = random.random(len(good)) < 0.5
+    values, good = values[half], good[half]
+    cuts = [np.unique(np.quantile(column, np.linspace(0, 1, BINS + 1)[1:-1])) for column in values.T] if len(values) else []
+    level, paths = [(np.arange(len(good)), ())], set()
+    for _ in range(DEPTH if cuts else 0):
+        split = []
+        for rows, path in level:
+            best = (1e-9, None)
+            n, n_good = len(rows), good[rows].sum()
+            for feature, cut in enumerate(cuts):
+                # Rows at or below each cut, and the good ones among them.
+                place = np.searchsorted(cut, values[rows, feature])
+                below = np.cumsum(np.bincount(place, minlength=len(cut) + 1))[:-1]
+                below_good = np.cumsum(np.bincount(place, weights=good[rows], minlength=len(cut) + 1))[:-1]
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    gain = below_good**2 / below + (n_good - below_good) ** 2 / (n - below) - n_good**2 / n
+                gain = np.where((below > 0) & (below < n), gain, 0)
+                if len(gain) and gain.max() > best[0]:
+                    best = (gain.max(), (feature, float(cut[gain.argmax()])))
+            if best[1]:
+                feature, threshold = best[1]
+                low = values[rows, feature] <= threshold
+                for side, sign in ((rows[low], "<="), (rows[~low], ">")):
+                    split.append((side, (*path, (STATISTICS[feature], sign, threshold))))
+        paths |= {tuple(sorted(path)) for _, path in split}
+        level = split
     return paths
 
 
+def weigh_rules(fits: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression with an L1 penalty, the intercept first, by accelerated proximal steps."""
+    x = np.concatenate([np.ones((len(good), 1)), fits], axis=1)
+    step = 4 * len(good) / np.linalg.norm(x, 2) ** 2
+    weights = ahead = np.zeros(x.shape[1])
+    weights[0] = np.log((good.sum() + 1) / (len(good) - good.sum() + 1))
+    pace = 1.0
+    for _ in range(STEPS):
+        moved = ahead - step * (x.T @ (1 / (1 + np.exp(-x @ ahead)) - good)) / len(good)
+        moved[1:] = np.sign(moved[1:]) * np.maximum(np.abs(moved[1:]) - step * PENALTY, 0)
+        next_pace = (1 + np.sqrt(1 + 4 * pace**2)) / 2
+        ahead, weights, pace = moved + (pace - 1) / next_pace * (moved - weights), moved, next_pace
+    return weights
+
+
+def fit_rules(values: np.ndarray, good: np.ndarray) -> RuleEnsemble:
+    """Learn from rows of ``STATISTICS`` and whether each is good."""
+    random = np.random.default_rng(3)
+    paths = sorted(set().union(*(grow_paths(values, good, random) for _ in range(TREES))))
+    weights = weigh_rules(np.stack([_fits(values, path) for path in paths], axis=1).astype(float) if paths else np.zeros((len(good), 0)), good)
+    return RuleEnsemble(float(weights[0]), [(path, float(weight)) for path, weight in zip(paths, weights[1:], strict=True) if weight])
+
+
+def _fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = list(batches)
+    if batches:
+        rows = pa.Table.from_batches(batches)
+        rules = fit_rules(np.stack([rows.column(name).to_numpy() for name in STATISTICS], axis=1), rows.column("quality").to_numpy().astype(float))
+        yield pa.RecordBatch.from_arrays([pa.array([json.dumps([rules.base, rules.rules])])], names=["rules"])
+
+
 def train_quality(spark: SparkSession, labelled: DataFrame) -> RuleEnsemble:
-    """Learn from ``labelled`` (``doc_id, quality`` and ``STATISTICS``), of which about ``SAMPLE_ROWS`` rows are used.
+    """Learn from ``labelled`` (``doc_id, quality`` and ``STATISTICS``), of which about ``SAMPLE_ROWS`` rows are used, in one task.
 
     With labels of one kind, or none, every document gets the same score.
     """
-    usable = labelled.where("quality IN (0, 1)")
+    usable = labelled.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"), *STATISTICS)
     good, n = usable.agg(F.coalesce(F.sum("quality"), F.lit(0)), F.count("*")).first()
     base = float(np.log((good + 1) / (n - good + 1)))
     if good in (0, n):
         return RuleEnsemble(base, [])
     chance = F.pmod(F.xxhash64("doc_id", *STATISTICS), F.lit(1_000_003)) / 1_000_003
-    sample = usable.where(chance * n < SAMPLE_ROWS).select(F.col("quality").cast("double").alias("label"), *STATISTICS)
-    sample = sample.orderBy("label", *STATISTICS).coalesce(2).cache()
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=3, featureSubsetStrategy="all", subsamplingRate=0.5)
-    grown = forest.fit(sample.select("label", array_to_vector(F.array(*STATISTICS)).alias("features")))
-    paths = sorted(tree_paths(grown.toDebugString))
-    if not paths:
+    sample = usable.where(chance * n < SAMPLE_ROWS).select("quality", *STATISTICS)
+    fitted = sample.repartition(1).sortWithinPartitions("quality", *STATISTICS).mapInArrow(_fit_rows, "rules string").first()
+    if fitted is None:
         return RuleEnsemble(base, [])
-    fits = array_to_vector(F.array(*[holds(path).cast("double") for path in paths]))
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, maxIter=50, standardization=False)
-    fitted = lasso.fit(sample.select("label", fits.alias("features")))
-    sample.unpersist()
-    return RuleEnsemble(float(fitted.intercept), [(p, float(w)) for p, w in zip(paths, fitted.coefficients.toArray(), strict=True) if w])
+    base, rules = json.loads(fitted.rules)
+    return RuleEnsemble(base, [(tuple(tuple(condition) for condition in path), weight) for path, weight in rules])
