@@ -7,112 +7,79 @@ import datetime as dt
 import os
 import uuid
 
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tickwatch.operators.dimensions import usable_token_master
 from tickwatch.operators.lines import normalise_clean_lines
 from tickwatch.plans.runs import fresh_database
 from tickwatch.session import shared_dir
 from tickwatch.streaming import jobs as sj
-from tickwatch.streaming.clock import INPUT_COLUMNS, OUTPUT_COLUMNS, make_clock
 
 from test_cases import CLEAN, FILE, BOOK_LINES
 
-
-class HeldState:
-    """Stands in for Spark's GroupState between calls of the clock function."""
-
-    hasTimedOut = False
-
-    def __init__(self):
-        self.value = None
-        self.timeout_ms = None
-
-    def setTimeoutDuration(self, ms):
-        self.timeout_ms = ms
-
-    def remove(self):
-        self.value = None
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = tuple(value)
-
-
-@pytest.fixture(scope="module")
-def book_lines(spark):
-    df = normalise_clean_lines(spark.createDataFrame([(*r, FILE) for r in BOOK_LINES], CLEAN)).select(*INPUT_COLUMNS)
-    pdf = df.toPandas().sort_values("seq").reset_index(drop=True)
-    return pdf
-
-
-def run_clock(batches, width=1):
-    advance = make_clock(width)
-    state = HeldState()
-    out = []
-    for batch in batches:
-        for frame in advance((FILE,), iter([batch]), state):
-            out.append(frame)
-    return pd.concat(out, ignore_index=True) if out else pd.DataFrame()
-
-
-def closed_bars(rows):
-    bars = rows[rows["kind"] == "bar"]
-    complete = bars[(bars.row_count >= 1) & (bars.row_count_buy >= 1) & (bars.row_count_sell >= 1)]
-    return sorted(
-        (b.bucket.to_pydatetime(), int(b.token), int(b.row_count), int(b.sum_qty), int(b.notional), int(b.row_count_buy), int(b.row_count_sell))
-        for b in complete.itertuples()
-    )
-
-
 EXPECTED = [
-    (dt.datetime(2020, 10, 30, 9, 15), 101, 2, 7, 7012, 2, 1),
-    (dt.datetime(2020, 10, 30, 9, 16), 101, 1, 2, 2010, 1, 1),
+    (dt.datetime(2020, 10, 30, 9, 15), 101, 2, 7, 1001, 2, 1),
+    (dt.datetime(2020, 10, 30, 9, 16), 101, 1, 2, 1005, 1, 1),
 ]
 
 
-@pytest.mark.parametrize("cut", range(1, len(BOOK_LINES)))
-def test_any_split_gives_the_same_bars(book_lines, cut):
-    rows = run_clock([book_lines.iloc[:cut], book_lines.iloc[cut:]])
-    assert closed_bars(rows) == EXPECTED
-
-
-def test_one_line_per_batch_and_closing_by_cancel(book_lines):
-    batches = [book_lines.iloc[i : i + 1] for i in range(len(book_lines))]
-    advance = make_clock(1)
-    state = HeldState()
-    emitted = []
-    for i, batch in enumerate(batches):
-        frames = list(advance((FILE,), iter([batch]), state))
-        emitted.append(closed_bars(pd.concat(frames)) if frames else [])
-    # The 09:16 bar is emitted by the batch holding only the cancel (the last line).
-    assert emitted[-1] == EXPECTED[1:]
-    assert sum(emitted, []) == EXPECTED
-
-
-def test_late_tick_counts_nowhere(book_lines):
-    late = book_lines.iloc[[2]].copy()
-    late["seq"] = 13
-    late["ts"] = pd.Timestamp("2020-10-30 09:15:45")
-    rows = run_clock([book_lines, late])
-    assert closed_bars(rows) == EXPECTED
-    dropped = rows[rows["kind"] == "late"]
-    assert dropped["seq"].tolist() == [13]
-    assert dropped["newest_bucket"].tolist() == [pd.Timestamp("2020-10-30 09:17")]
-
-
-def test_copies_in_later_batches_are_skipped(book_lines):
-    rows = run_clock([book_lines.iloc[:6], book_lines.iloc[3:8], book_lines.iloc[7:]])
-    assert closed_bars(rows) == EXPECTED
+@pytest.fixture(scope="module")
+def master(spark):
+    rows = [(101, "AAA", "EQ"), (102, "BBB", "EQ"), (2**53, "EVEN", "EQ"), (2**53 + 1, "ODD", "EQ")]
+    return spark.createDataFrame(rows, "token long, symbol string, series string")
+
+
+def numbered_file(number):
+    return f"DUMP_20201030_07{3000 + number}.csv_Clean"
+
+
+def play(spark, master, batches, name, **options):
+    """Send batches of cleansed lines, with their file last, through the sink; return the database and the sink."""
+    database = fresh_database(spark, name)
+    sink = sj.BarBatchSink(database, master, **options)
+    for batch_id, rows in enumerate(batches):
+        sink(normalise_clean_lines(spark.createDataFrame(rows, CLEAN)), batch_id)
+    return database, sink
+
+
+def history(spark, database):
+    out = {}
+    for r in spark.table(f"{database}.bar_history").collect():
+        out.setdefault(r.stream_id, []).append((r.bucket, r.token, r.row_count, r.sum_qty, r.qty_weighted_price, r.row_count_buy, r.row_count_sell))
+    return {stream: sorted(bars) for stream, bars in out.items()}
+
+
+def test_any_split_gives_the_same_bars(spark, master):
+    # One file for each place where the lines may be cut in two.
+    cuts = range(1, len(BOOK_LINES))
+    batches = [[(*r, numbered_file(cut)) for cut in cuts for r in part(cut)] for part in (lambda cut: BOOK_LINES[:cut], lambda cut: BOOK_LINES[cut:])]
+    database, _ = play(spark, master, batches, "test_split")
+    assert history(spark, database) == dict.fromkeys(cuts, EXPECTED)
+
+
+def test_late_tick_counts_nowhere(spark, master):
+    lines = [(*r, FILE) for r in BOOK_LINES]
+    late = (13, *BOOK_LINES[2][1:-1], "2020-10-30 09:15:45", FILE)
+    database, sink = play(spark, master, [lines, [late], [(14, *late[1:])]], "test_late")
+    assert history(spark, database) == {1: EXPECTED}
+    # A micro-batch that Spark repeats leaves what it left before.
+    sink(normalise_clean_lines(spark.createDataFrame([late], CLEAN)), 1)
+    assert history(spark, database) == {1: EXPECTED}
+    dropped = sorted((r.seq, r.newest_bucket.minute) for r in sj.late_ticks(spark, database).collect())
+    assert dropped == [(13, 17), (14, 17)]
+
+
+def test_large_tokens_beside_unreadable_ones_keep_their_bars(spark, master):
+    odd = str(2**53 + 1)
+    lines = [
+        (1, "T", "1", "2", odd, 10, 3, "2020-10-30 09:15:01", FILE), (2, "N", "1", odd, "B", 10, 3, "2020-10-30 09:15:02", FILE),
+        (3, "N", "1", odd, "S", 10, 3, "2020-10-30 09:15:03", FILE), (4, "N", "1", None, "S", 10, 3, "2020-10-30 09:15:04", FILE),
+        (5, "X", "1", None, "S", None, None, "2020-10-30 09:16:00", FILE), (6, "T", "1", "2", odd, 10, 3, "2020-10-30 09:15:09", FILE),
+        (7, "T", "1", "2", None, 10, 3, "2020-10-30 09:15:09", FILE),
+    ]
+    database, _ = play(spark, master, [lines], "test_large_tokens")
+    assert [(r.token, r.symbol) for r in spark.table(f"{database}.bar_history").collect()] == [(2**53 + 1, "ODD")]
+    assert {r.seq: r.token for r in sj.late_ticks(spark, database).collect()} == {6: 2**53 + 1, 7: None}
 
 
 def land(spark, folder, rows):
@@ -120,28 +87,19 @@ def land(spark, folder, rows):
     df.coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_stream_restart_and_replay(spark):
-    master = usable_token_master(
-        spark.createDataFrame([(101, "AAA", "EQ"), (102, "BBB", "EQ")], "token long, symbol string, series string")
-    )
+def test_stream_restart_with_copies(spark, master):
     base = os.path.join(shared_dir(spark), "tests", uuid.uuid4().hex)
     landing, checkpoint = f"{base}/landing", f"{base}/checkpoint"
     database = fresh_database(spark, "test_stream")
     sink = sj.BarBatchSink(database, master)
-    # Stop after seq 5, then resume from the checkpoint.
+    # Stop after the fifth line, then resume from the checkpoint; lines of the first part come again.
     land(spark, landing, BOOK_LINES[:5])
     sj.start_bar_stream(spark, landing, checkpoint, sink).awaitTermination()
-    land(spark, landing, BOOK_LINES[5:])
+    land(spark, landing, BOOK_LINES[3:])
+    land(spark, landing, BOOK_LINES[-2:])
     sj.start_bar_stream(spark, landing, checkpoint, sink).awaitTermination()
-    history = spark.table(f"{database}.bar_history")
-    got = sorted((r.bucket, r.token, r.row_count, r.sum_qty, r.qty_weighted_price) for r in history.collect())
-    assert got == [(e[0], e[1], e[2], e[3], e[4] // e[3]) for e in EXPECTED]
-    # Replaying the last batch through the sink writes the same partitions again.
-    last = history.agg(F.max("batch_id")).first()[0]
-    before = history.count()
-    replay = spark.table(f"{database}.clock_log").where(F.col("batch_id") == last).drop("batch_id")
-    sink(replay.select(*OUTPUT_COLUMNS), last)
-    assert spark.table(f"{database}.bar_history").count() == before
+    assert history(spark, database) == {1: EXPECTED}
+    assert sj.late_ticks(spark, database).count() == 0
 
 
 def test_slow_stream_holds_merged_bars_back(spark):
@@ -198,15 +156,6 @@ def test_late_stream_reopens_merged_minutes(spark):
     assert [row[:3] for row in merged()] == [(15, 3, 10), (16, 1, 2)]
 
 
-def test_idle_file_state_is_dropped_without_output(book_lines):
-    advance, state = make_clock(1, idle_timeout_ms=1000), HeldState()
-    list(advance((FILE,), iter([book_lines]), state))
-    assert state.exists and state.timeout_ms == 1000
-    state.hasTimedOut = True
-    assert list(advance((FILE,), iter([]), state)) == []
-    assert not state.exists
-
-
 def test_replication_sink_stores_each_line_once(spark):
     from test_cases import RAW, RAW_LINES
 
@@ -236,8 +185,6 @@ def test_stream_alerts_once_under_replay(spark):
     alerts = spark.table(f"{database}.alert_log").collect()
     assert [(a.bucket.minute, a.row_count, a.normean_trd, a.normean_quantity) for a in alerts] == [(15, 4, 1, 10)]
     assert spark.table(f"{database}.alert_snapshot").count() == 1
-    last = alerts[0].batch_id
-    replay = spark.table(f"{database}.clock_log").where(F.col("batch_id") == last).drop("batch_id")
-    sink(replay.select(*OUTPUT_COLUMNS), last)
+    sink(normalise_clean_lines(spark.createDataFrame([(*r, FILE) for r in rows], CLEAN)), alerts[0].batch_id)
     assert spark.table(f"{database}.alert_log").count() == 1
     assert spark.table(f"{database}.alert_snapshot").count() == 1

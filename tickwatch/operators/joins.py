@@ -1,9 +1,8 @@
-"""Joins to dimension tables whose size is checked before they are broadcast.
+"""Joins to small tables.
 
-Instrument masters, baselines, calendars and per-file cursors are small next to
-the tick data, but they grow with the market.  Before broadcasting such a side
-its row count is checked against a bound (the check reads at most bound + 1
-rows); beyond the bound the join falls back to a shuffle join.
+Spark decides how to join from what it knows of a table's size: it sends a side to every task only if that side's files, or what a finished
+stage has written, are below its broadcast threshold.  Building a query therefore starts no job, and a dimension that
+outgrows the threshold is shuffled instead.
 """
 
 from __future__ import annotations
@@ -11,25 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task, in rows.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Numbers in a block when points are looked up in ranges.
+RANGE_BLOCK = 1 << 16
 
 
-def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows."""
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | list[str],
-    how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension when it is small enough."""
-    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-    return fact.join(side, on=on, how=how)
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join a fact table to an instrument master, baseline or calendar; its size decides how."""
+    return fact.join(dim, on=on, how=how)
 
 
 def join_per_file(fact: DataFrame, per_file: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -40,3 +27,16 @@ def join_per_file(fact: DataFrame, per_file: DataFrame, on: str | list[str], how
     it would cost a scan of the ticks it is derived from.
     """
     return fact.join(F.broadcast(per_file), on=on, how=how)
+
+
+def join_ranges(points: DataFrame, ranges: DataFrame, on: list[str], point: str, start: str, end: str, block: int = RANGE_BLOCK) -> DataFrame:
+    """Points (``point``) with every range ``(start, end]`` of the same ``on`` that holds them.
+
+    Numbers are cut into blocks.  A range is repeated once for each block it touches, not for each number in it, and points meet only the
+    ranges of their block, so a file with very many points is spread over many tasks.
+    """
+    touched = F.explode(F.sequence(F.floor((F.col(start) + 1) / block), F.floor(F.col(end) / block)))
+    by_block = ranges.where(F.col(end) > F.col(start)).withColumn("_block", touched)
+    placed = points.withColumn("_block", F.floor(F.col(point) / block))
+    met = placed.join(by_block, [*on, "_block"])
+    return met.where((F.col(point) > F.col(start)) & (F.col(point) <= F.col(end))).drop("_block")

@@ -31,21 +31,12 @@ def malformed_lines(raw: DataFrame) -> DataFrame:
     return lines.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*MALFORMED_COLUMNS)
 
 
-def unnamed_token_reasons(tokens: DataFrame, master: DataFrame) -> DataFrame:
-    """For each distinct token seen, why it cannot be named: absent, no symbol, ambiguous."""
-    known = token_reasons(master)
-    present = master.select("token").distinct().withColumn("_present", F.lit(True))
-    seen = tokens.select("token").distinct()
-    joined = join_dimension(join_dimension(seen, present, "token", "left"), known, "token", "left")
-    reason = F.when(F.col("_present").isNull(), F.lit("absent")).otherwise(F.col("reason"))
-    return joined.select("token", reason.alias("reason")).where(F.col("reason").isNotNull())
-
-
 def unknown_token_lines(ticks: DataFrame, master: DataFrame) -> DataFrame:
-    """Tick lines whose token is read but names no single instrument, with the reason."""
-    with_token = ticks.where(F.col("token").isNotNull())
-    reasons = unnamed_token_reasons(with_token, master)
-    return join_dimension(with_token, reasons, "token")
+    """Tick lines whose token is read but names no single instrument, with the reason: absent, no symbol, ambiguous."""
+    listed = master.select("token").distinct().join(token_reasons(master).select("token", "reason"), "token", "left")
+    looked_up = join_dimension(ticks.where(F.col("token").isNotNull()), listed.withColumn("_listed", F.lit(True)), "token", "left")
+    reason = F.when(F.col("_listed").isNull(), F.lit("absent")).otherwise(F.col("reason"))
+    return looked_up.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_listed")
 
 
 def unknown_token_summary(unknown_lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.functions import decode_ns_since_1980, file_stream_id, file_trade_date
-from tickwatch.operators.joins import join_per_file
+from tickwatch.operators.joins import join_per_file, join_ranges
 from tickwatch.operators.lines import distinct_raw_lines
 from tickwatch.operators.ordering import prior_max
 
@@ -79,9 +79,9 @@ def incremental_extract(raw: DataFrame, increments: DataFrame, as_of: str, compl
     the next increment instead of being passed on.
     """
     cursors = replication_cursors(increments, as_of)
-    lines = distinct_raw_lines(raw.select(*RAW_EXTRACT_COLUMNS))
-    joined = join_per_file(lines, cursors, "source_file", "left")
-    extract = joined.where(F.col("src_seq") > F.coalesce(F.col("last_seq"), F.lit(0)))
+    joined = join_per_file(raw.select(*RAW_EXTRACT_COLUMNS), cursors, "source_file", "left")
+    # Only new lines are shuffled to remove copies, not the whole history.
+    extract = distinct_raw_lines(joined.where(F.col("src_seq") > F.coalesce(F.col("last_seq"), F.lit(0))).select(*RAW_EXTRACT_COLUMNS))
     if complete_only:
         marks = high_water_marks(raw).select("source_file", "max_src_seq")
         extract = join_per_file(extract, marks, "source_file").where(F.col("src_seq") <= F.col("max_src_seq"))
@@ -159,39 +159,17 @@ def replication_gaps(raw: DataFrame, increments: DataFrame) -> DataFrame:
     )
 
 
-# Line numbers per piece when a fetched range is expanded into its lines.
-RANGE_PIECE = 1 << 16
-
-
-def range_lines(ranges: DataFrame, start: str, end: str, piece: int = RANGE_PIECE) -> DataFrame:
-    """Expand each ``(start, end]`` range into one row per line number, as ``src_seq``.
-
-    A range is first cut into pieces of at most ``piece`` numbers, and the
-    pieces are spread over tasks before they are expanded, so one very large
-    range is not expanded by a single task.
-    """
-    first = F.col(start) + 1
-    starts = F.sequence(first, F.col(end), F.lit(piece).cast("long"))
-    pieces = ranges.where(F.col(end) > F.col(start)).withColumn("_piece", F.explode(starts))
-    pieces = pieces.repartition(pieces.sparkSession.sparkContext.defaultParallelism)
-    piece_end = F.least(F.col("_piece") + F.lit(piece - 1), F.col(end))
-    return pieces.withColumn("src_seq", F.explode(F.sequence(F.col("_piece"), piece_end))).drop("_piece")
-
-
 def replication_lag(raw: DataFrame, increments: DataFrame) -> DataFrame:
     """Per file: how long after the newest event time each successful fetch brought its lines.
 
-    A fetch's lines are those of its file with ``src_seq`` in its range; the
-    ranges are expanded into line keys (``range_lines``) and joined on equality,
-    which is linear in the lines fetched.
+    A fetch's lines are those of its file with ``src_seq`` in its range.  Copies of a line cannot change
+    the newest time, so they are left in.
     """
-    lines = distinct_raw_lines(raw.where(F.col("ts_ns").isNotNull()).select("source_file", "src_seq", "ts_ns"))
-    lines = lines.withColumn("event_ts", decode_ns_since_1980("ts_ns"))
+    lines = raw.where(F.col("ts_ns").isNotNull()).select("source_file", "src_seq", decode_ns_since_1980("ts_ns").alias("event_ts"))
     ok = increments.where(F.col("status") == "ok").select(
         "source_file", "increment_no", "start_seq", "end_seq", "fetched_at"
     )
-    keyed = range_lines(ok, "start_seq", "end_seq")
-    matched = lines.join(keyed, ["source_file", "src_seq"])
+    matched = join_ranges(lines, ok, ["source_file"], "src_seq", "start_seq", "end_seq")
     per_increment = matched.groupBy("source_file", "increment_no", "start_seq", "end_seq", "fetched_at").agg(
         F.max("event_ts").alias("latest_event")
     )

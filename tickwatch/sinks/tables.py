@@ -11,10 +11,14 @@ through the catalog, which removes their data.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Buckets that a new table of dump lines is divided into: about the bytes of a day's largest stream file over 128 MB on a cluster.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.tickwatch.lineBuckets", 8
+
 NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -103,35 +107,51 @@ def touched_partitions(df: DataFrame, partition_cols: list[str]) -> F.Column:
     return condition
 
 
+def line_buckets(spark: SparkSession, table: str) -> int:
+    """Buckets of a stored table of lines; for a new one, what the session sets."""
+    if table_exists(spark, table):
+        described = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+        return int(described["Num Buckets"])
+    return int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+
+def _write_lines(lines: DataFrame, table: str, parts: list[str], key: list[str], buckets: int) -> None:
+    """Create a table of lines whose files are divided by ``key``."""
+    lines.write.format("parquet").partitionBy(*parts).bucketBy(buckets, *key).saveAsTable(table)
+
+
 def append_lines(df: DataFrame, table: str, key: list[str], partition_cols: list[str]) -> None:
     """Append dump lines that are not stored yet, each once; a complete line replaces its half-written version.
 
     Versions of a line are exact copies, or half-written ones without price or quantity.  Complete lines are
     appended and never rewritten.  Incomplete ones lie in partitions of their own (``complete=false``), a few
-    lines per dump file, and only these are written again.  The key must determine the
+    lines per dump file, and only these are written again.
+
+    The table is bucketed by ``key``.  New lines are shuffled once, into the same buckets, and written to a table of their own; from there on
+    each bucket is compared with the stored one where it lies, so stored lines never move however many there are.  The key must determine the
     partition, so only the key columns of the partitions that ``df`` touches are read.
     """
-    spark = df.sparkSession
-    # Kept, as the lines are used several times below.
-    fresh = df.distinct().withColumn("complete", F.col("price").isNotNull() & F.col("qty").isNotNull()).persist()
+    spark, parts = df.sparkSession, [*partition_cols, "complete"]
+    buckets = line_buckets(spark, table)
+    # Copies have one key, so they meet in its bucket and need no shuffle of their own.
+    fresh = df.repartition(buckets, *key).distinct().withColumn("complete", F.col("price").isNotNull() & F.col("qty").isNotNull())
+    arrivals = f"{table}_arrivals_{uuid.uuid4().hex[:10]}"
+    _write_lines(fresh, arrivals, parts, key, buckets)
     try:
-        parts = [*partition_cols, "complete"]
+        fresh = spark.table(arrivals)
+        torn = fresh.where("NOT complete").join(fresh.where("complete").select(*key), key, "left_anti").dropDuplicates(key)
         if not table_exists(spark, table):
-            whole = fresh.where("complete")
-            torn = fresh.where("NOT complete").join(whole.select(*key), key, "left_anti").dropDuplicates(key)
-            gathered(whole.unionByName(torn), parts).write.format("parquet").partitionBy(*parts).saveAsTable(table)
+            _write_lines(fresh.where("complete").unionByName(torn.select(fresh.columns)).repartition(buckets, *key), table, parts, key, buckets)
             return
-        stored = spark.table(table).where(touched_partitions(fresh, partition_cols))
-        known = stored.where("complete").select(*key)
-        columns = spark.table(table).columns
-        new = fresh.where("complete").join(known, key, "left_anti")
-        gathered(new.select(*columns), parts).write.insertInto(table, overwrite=False)
+        touched, columns = touched_partitions(fresh, partition_cols), spark.table(table).columns
+        stored = spark.table(table).where(touched)
+        new_lines(fresh, stored, key).select(*columns).write.insertInto(table, overwrite=False)
         # Complete lines are stored by now; what is still torn is what none of them completes.
         spark.catalog.refreshTable(table)
-        stored = spark.table(table).where(touched_partitions(fresh, partition_cols))
+        stored = spark.table(table).where(touched)
         before = stored.where("NOT complete")
-        torn = before.unionByName(fresh.where("NOT complete").select(*columns)).dropDuplicates(key)
-        torn = torn.join(stored.where("complete").select(*key), key, "left_anti").persist()
+        torn = before.unionByName(torn.select(*columns)).dropDuplicates(key)
+        torn = torn.join(stored.where("complete").select(*key), key, "left_anti").persist()  # a few lines per dump file
         try:
             left = {tuple(row) for row in torn.select(*partition_cols).distinct().collect()}
             emptied = {tuple(row) for row in before.select(*partition_cols).distinct().collect()} - left
@@ -141,7 +161,12 @@ def append_lines(df: DataFrame, table: str, key: list[str], partition_cols: list
         finally:
             torn.unpersist()
     finally:
-        fresh.unpersist()
+        spark.sql(f"DROP TABLE {arrivals}")  # made above
+
+
+def new_lines(fresh: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """Complete lines of ``fresh`` whose ``key`` is not stored; neither side moves if both are bucketed by it."""
+    return fresh.where("complete").join(stored.where("complete").select(*key), key, "left_anti")
 
 
 def drop_partitions(spark: SparkSession, table: str, partitions: list[dict]) -> int:
