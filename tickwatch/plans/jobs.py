@@ -23,6 +23,7 @@ from tickwatch.operators.history import alert_rows
 from tickwatch.operators.lines import cleanse_raw_lines
 from tickwatch.schemas import ALERT_LOG_COLUMNS, TICK_COLUMNS
 from tickwatch.sinks import tables as tb
+from tickwatch.sinks.versions import current_rows
 
 BAR_HISTORY_COLUMNS = [
     "bucket", "token", "row_count", "sum_qty", "qty_weighted_price", "symbol",
@@ -85,7 +86,7 @@ def refresh_day_reports(spark: SparkSession, database: str, days: list, suffix:
     instrument, bucket and stream, so this stays small.  Returns the
     watchlist rows of those days.
     """
-    day_alerts = alert_rows(spark.table(f"{database}.alert_log{suffix}").where(F.col("trade_date").isin(days)))
+    day_alerts = alert_rows(current_rows(spark, f"{database}.alert_log{suffix}").where(F.col("trade_date").isin(days)))
     tb.clear_partitions(spark, f"{database}.alert_snapshot{suffix}", days)
     tb.overwrite_partitions(day_alerts, f"{database}.alert_snapshot{suffix}", ["trade_date"])
     rows = day_alerts.drop("batch_id")

@@ -23,6 +23,7 @@ from tickwatch.operators import quality as qa
 from tickwatch.operators.lines import normalise_clean_lines, normalise_raw_lines
 from tickwatch.plans import jobs
 from tickwatch.plans.audits import EXPIRE_AS_OF, KEEP_DAYS, SNAPSHOT_DAY
+from tickwatch.plans.day_close import close_days
 from tickwatch.schemas import ALERT_LOG_COLUMNS, BAR_COLUMNS, BAR_LOG_COLUMNS
 from tickwatch.session import fresh_dir, shared_dir
 from tickwatch.sinks import tables as tb
@@ -210,10 +211,20 @@ def live_trade_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [live.watched_bars(bars, baseline, width) for width, bars in history.items()])
 
 
+def end_of_day_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow the growing dumps of some days, then close them: final one-minute bars and alerts, and how the live ones differ."""
+    database = fresh_database(spark, "day_close")
+    master, baseline = _t(spark, tables_dir, "token_master"), _t(spark, tables_dir, "norm_baseline")
+    sink = live.LiveWatch(database, _t(spark, tables_dir, "holiday_list"), master, baseline, widths=(1,))
+    live.start_live_job(spark, _pieces(tables_dir), fresh_dir(spark, "live-checkpoint"), sink).awaitTermination()
+    return close_days(spark, database, master, baseline)
+
+
 __all__ = [
     "closed_bars",
     "compact_live_tables",
     "daily_alert_snapshot",
+    "end_of_day_close",
     "expire_raw_partitions",
     "holiday_calendar",
     "live_trade_watch",
