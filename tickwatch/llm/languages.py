@@ -177,7 +177,8 @@ def train_languages(spark: SparkSession, labelled: DataFrame) -> LanguageModel |
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
     sizes = usable.groupBy("lang").agg(F.count("*").alias("n"))
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) / 1_000_003
-    sample = usable.join(sizes, "lang").where(chance * F.col("n") < SAMPLE_TEXTS).select("text", "lang")
+    # One row per language goes to every task, so that only chosen texts leave theirs.
+    sample = usable.join(F.broadcast(sizes), "lang").where(chance * F.col("n") < SAMPLE_TEXTS).select("text", "lang")
     counted = sample.mapInArrow(_counts, "lang string, code long, times long").groupBy("lang", "code").agg(F.sum("times").alias("times"))
     counts = counted.toArrow()  # one row per context, of which long texts repeat most
     return _build(counts) if len(counts) else None
