@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickwatch.functions import floor_div
 from tickwatch.operators.joins import join_dimension
-from tickwatch.schemas import ALERT_COLUMNS, WATCHLIST_COLUMNS
+from tickwatch.schemas import ALERT_COLUMNS, BAR_COLUMNS, WATCHLIST_COLUMNS
 
 # Watchlist thresholds: alerts of the day so far, trades in the bar, and
 # quantity as a multiple of the per-bar baseline.
@@ -102,3 +102,22 @@ def count_under_settings(
         F.count(F.when(listed, F.lit(1))).alias("n_watchlist"),
         F.countDistinct(F.when(listed, F.col("token"))).alias("n_watchlist_tokens"),
     )
+
+
+def time_of_day_surges(bars: DataFrame, past_ticks: DataFrame, per_bar_baseline: DataFrame, multiple: int = 3, min_trades: int = MIN_TRADES) -> DataFrame:
+    """Bars with far more trades than their instrument usually has at that time of the day.
+
+    What is usual comes from ``past_ticks``: trades per minute of an instrument in each quarter hour of the day, over all their days.
+    ``in_surge_alerts_3x`` tells whether the bar also surges against the baseline of the whole day.
+    """
+    quarter = lambda ts: F.hour(ts) * 4 + F.floor(F.minute(ts) / 15)
+    n_days = past_ticks.agg(F.countDistinct("trade_date").alias("n_days"))
+    trades = past_ticks.where((F.col("msg_type") == "T") & F.col("ts").isNotNull() & F.col("token").isNotNull())
+    usual = trades.groupBy("token", quarter("ts").alias("quarter")).agg(F.count(F.lit(1)).alias("past_trades"))
+    usual = usual.join(F.broadcast(n_days)).withColumn("past_minutes", 15 * F.col("n_days")).drop("n_days")  # a single row
+    held = bars.withColumn("quarter", quarter("bucket")).join(usual, ["token", "quarter"])
+    # Whole numbers are compared, so no rounding decides.
+    surging = held.where((F.col("row_count") * F.col("past_minutes") > multiple * F.col("past_trades")) & (F.col("row_count") >= min_trades))
+    known = join_dimension(surging, per_bar_baseline.select("symbol", "normean_trd"), "symbol", "left")
+    by_day = (F.col("normean_trd") > 0) & (F.col("row_count") > 3 * F.col("normean_trd"))
+    return known.select(*BAR_COLUMNS, (F.col("past_trades") / F.col("past_minutes")).alias("usual_trades"), F.coalesce(by_day, F.lit(False)).alias("in_surge_alerts_3x"))

@@ -183,3 +183,38 @@ def reconcile_bars(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
 def day_alerts(alert_log: DataFrame, day: str) -> DataFrame:
     """Distinct alerts of one day, as published in the daily snapshot."""
     return alert_rows(alert_log.where(F.col("trade_date") == F.lit(day).cast("date")))
+
+
+# Alerts of an instrument that lie further apart than this belong to different episodes.
+EPISODE_GAP = "5 minutes"
+
+
+def surge_episodes(alert_log: DataFrame) -> DataFrame:
+    """An instrument's alerts of a day, over all streams, joined into episodes: when, how much, the peak, and the price at both ends.
+
+    Alerts are first summed per minute, so the windows see at most the minutes of one instrument's day.
+    """
+    priced = F.col("qty_weighted_price").isNotNull()
+    sums = ("row_count", "sum_qty", "row_count_buy", "row_count_sell")
+    minutes = alert_rows(alert_log).groupBy("trade_date", "token", "bucket").agg(
+        F.count(F.lit(1)).alias("n_alerts"), *[F.sum(name).alias(name) for name in sums],
+        F.sum(F.when(priced, F.col("sum_qty").cast("decimal(38,0)") * F.col("qty_weighted_price"))).alias("_weighted"),
+        F.sum(F.when(priced, F.col("sum_qty"))).alias("_priced_qty"),
+        F.min(canonical_symbol("symbol")).alias("_first_symbol"), F.max(canonical_symbol("symbol")).alias("_last_symbol"),
+    ).withColumn("_price", floor_div("_weighted", "_priced_qty"))
+    in_time = Window.partitionBy("trade_date", "token").orderBy("bucket")
+    apart = F.col("bucket") > F.lag("bucket").over(in_time) + F.expr(f"INTERVAL {EPISODE_GAP}")
+    begins = minutes.withColumn("_begins", F.coalesce(apart, F.lit(True)).cast("long"))
+    numbered = begins.withColumn("episode_no", F.sum("_begins").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+    episodes = numbered.groupBy("trade_date", "token", "episode_no").agg(
+        F.min("_first_symbol").alias("_first_symbol"), F.max("_last_symbol").alias("_last_symbol"),
+        F.min("bucket").alias("first_bucket"), F.max("bucket").alias("last_bucket"), F.sum("n_alerts").alias("n_alerts"),
+        *[F.sum(name).alias(f"_{name}") for name in sums],
+        # The most trades; of equals the earliest.
+        F.max_by("bucket", F.struct("row_count", -F.unix_micros("bucket"))).alias("peak_bucket"),
+        F.min_by("_price", "bucket").alias("first_price"), F.max_by("_price", "bucket").alias("last_price"),
+    )
+    return episodes.select(
+        "trade_date", "token", "episode_no", F.when(F.col("_first_symbol") == F.col("_last_symbol"), F.col("_first_symbol")).alias("symbol"),
+        "first_bucket", "last_bucket", "n_alerts", *[F.col(f"_{name}").alias(name) for name in sums], "peak_bucket", "first_price", "last_price",
+    )

@@ -58,6 +58,37 @@ def daily_price_summary(ticks: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+# The session runs from 09:15 to 15:30.
+SESSION_START, SESSION_MINUTES = "09:15:00", 375
+
+
+def minute_price_series(ticks: DataFrame, master: DataFrame) -> DataFrame:
+    """Prices of every minute of the session, for each day and usable token with a priced trade in it; quiet minutes repeat the last price.
+
+    Minutes before the day's first trade have no price.
+    """
+    opens = F.to_timestamp(F.concat_ws(" ", "trade_date", F.lit(SESSION_START)))
+    minute = F.floor((F.unix_micros("ts") - F.unix_micros(opens)) / 60_000_000)
+    traded = _trades(ticks).where(F.col("price").isNotNull()).withColumn("minute", minute).where(F.col("minute").between(0, SESSION_MINUTES - 1))
+    minutes = traded.groupBy("trade_date", "token", "minute").agg(
+        F.min_by("price", _trade_order()).alias("open_price"), F.max("price").alias("high_price"), F.min("price").alias("low_price"),
+        F.max_by("price", _trade_order()).alias("close_price"), F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum("qty"), F.lit(0)).alias("sum_qty"),
+    )
+    # One row per instrument and day, with its minutes, is opened into the whole session; no second look at the trades is needed.
+    row = F.struct("minute", "open_price", "high_price", "low_price", "close_price", "row_count", "sum_qty")
+    days = minutes.groupBy("trade_date", "token").agg(F.map_from_entries(F.collect_list(F.struct("minute", row.alias("row")))).alias("rows"))
+    named = join_dimension(days, usable_token_master(master).select("token", "symbol"), "token")
+    session = named.withColumn("minute", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SESSION_MINUTES - 1).cast("long")))).withColumn("row", F.try_element_at("rows", "minute"))
+    so_far = Window.partitionBy("trade_date", "token").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    filled = session.withColumn("last_close", F.last("row.close_price", ignorenulls=True).over(so_far))
+    price = lambda name: F.coalesce(F.col(f"row.{name}"), "last_close").alias(name)
+    return filled.select(
+        "trade_date", "token", F.timestamp_micros(F.unix_micros(opens) + F.col("minute") * 60_000_000).alias("bucket"), "symbol",
+        *[price(name) for name in ("open_price", "high_price", "low_price", "close_price")],
+        *[F.coalesce(F.col(f"row.{name}"), F.lit(0)).alias(name) for name in ("row_count", "sum_qty")],
+    )
+
+
 def alert_follow_through(alerts: DataFrame, ticks: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
     """Price and trading of an alert's instrument in the minutes after it, one row per alert and horizon.
 

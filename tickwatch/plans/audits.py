@@ -201,3 +201,8 @@ def watchlist_buy_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alert_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes since the first and the previous alert of the instrument that day."""
     return hs.alert_lead_time(_t(spark, tables_dir, "alert_log"))
+
+
+def surge_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored alerts of each instrument joined into episodes."""
+    return hs.surge_episodes(_t(spark, tables_dir, "alert_log"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickwatch.functions import file_trade_date
 from tickwatch.operators import alerts as al
 from tickwatch.operators import bars as br
+from tickwatch.operators import calendar as cal
 from tickwatch.operators import dimensions as dm
 from tickwatch.operators import prices
 from tickwatch.operators.lines import normalise_clean_lines, typed_clean_lines
@@ -167,6 +168,25 @@ def alert_follow_through(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.alert_follow_through(surge_alerts_3x(spark, tables_dir), _trades_only(spark, tables_dir))
 
 
+def _on_trading_days(spark: SparkSession, tables_dir: str, table: DataFrame) -> DataFrame:
+    """Cleansed lines of days on which the exchange trades, as typed ticks."""
+    days = cal.trading_days(cal.file_dates(table), read_table(spark, tables_dir, "holiday_list"))
+    return cal.on_trading_days(normalise_clean_lines(table), days)
+
+
+def minute_price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Even one-minute prices of every instrument, for charts and indicators."""
+    trades = read_table(spark, tables_dir, "clean_ticks").where(F.col("msg_type") == "T")
+    return prices.minute_price_series(_on_trading_days(spark, tables_dir, trades), _master(spark, tables_dir))
+
+
+def time_of_day_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed one-minute bars that surge against the instrument's usual trading at that time of the day."""
+    ticks, past = (_on_trading_days(spark, tables_dir, read_table(spark, tables_dir, name)) for name in ("clean_ticks", "bar_log_ticks"))
+    bars = br.closed_bars(br.bar_groups(ticks, 1), _master(spark, tables_dir))
+    return al.time_of_day_surges(bars, past, dm.scaled_baseline(read_table(spark, tables_dir, "norm_baseline"), 1))
+
+
 # Alert settings that the backtest tries, in every combination.
 TRIED_WIDTHS = (1, 5)
 TRIED_MULTIPLIERS = (2, 3, 4, 5)
