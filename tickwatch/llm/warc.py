@@ -11,8 +11,11 @@ local path, ``file:``, ``hdfs:``, ``s3:`` or ``gs:``).
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -94,7 +97,7 @@ def read_record(stream: BinaryIO) -> tuple[dict[str, str], bytes, bytes] | None:
     lines, headers = [first], {}
     while (line := stream.readline()).strip():
         lines.append(line)
-        name, _, value = line.decode().partition(":")
+        name, _, value = line.decode(errors="replace").partition(":")
         headers[name.strip().lower()] = value.strip()
     size = int(headers["content-length"])
     block = stream.read(size)
@@ -135,15 +138,24 @@ def normalise_archives(spark: SparkSession, path: str, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/index")
 
 
+def _hex_digest(value: str | None) -> str | None:
+    """A SHA-1 digest in hex; many archives write it in base 32."""
+    digest = (value or "").rpartition(":")[2]
+    return base64.b32decode(digest).hex() if re.fullmatch(r"[A-Z2-7]{32}", digest) else digest.lower() or None
+
+
 def _parsed(member: bytes) -> tuple:
     headers, block, _ = read_record(_Lines(zlib.decompress(member, wbits=31)))
-    head, _, payload = block.partition(b"\r\n\r\n")
-    length = next(int(line.split(b":")[1]) for line in head.split(b"\r\n") if line.lower().startswith(b"content-length:"))
-    revisit = headers["warc-type"] == "revisit"
-    return (
-        headers["warc-record-id"], headers["warc-type"], headers.get("warc-refers-to"), headers.get("warc-target-uri"),
-        headers["warc-payload-digest"].removeprefix("sha1:"), length, None if revisit else payload,
-    )
+    kind, payload, stated = headers["warc-type"], block, None
+    if headers.get("content-type", "").lower().startswith("application/http"):
+        head, _, payload = block.partition(b"\r\n\r\n")
+        stated = re.search(rb"(?im)^content-length:\s*(\d+)", head)
+    digest = _hex_digest(headers.get("warc-payload-digest"))
+    if kind == "revisit":
+        payload, length = None, int(stated[1]) if stated else None
+    else:
+        digest, length = digest or hashlib.sha1(payload).hexdigest(), len(payload)
+    return headers["warc-record-id"], kind, headers.get("warc-refers-to"), headers.get("warc-target-uri"), digest, length, payload
 
 
 class _Lines:
@@ -165,6 +177,8 @@ def read_archives(spark: SparkSession, index: DataFrame) -> DataFrame:
     """The records that ``index`` names, each reached by its offset.
 
     Returns ``record_id, record_type, refers_to, target_uri, payload_digest, payload_length, payload``; the payload of a revisit is null.
+    The payload of a request or response is what follows its HTTP headers, that of any other record all of its content.  A digest that a
+    record does not state is worked out from its payload.
     """
     prepare(spark)
 
@@ -176,7 +190,7 @@ def read_archives(spark: SparkSession, index: DataFrame) -> DataFrame:
                     for start in range(0, len(rows), 500):
                         part = rows.iloc[start : start + 500]
                         records = [_parsed(file.read_at(int(n), int(at))) for at, n in zip(part["offset"], part["length"], strict=True)]
-                        yield pd.DataFrame(records, columns=[c.split()[0] for c in RECORDS.split(", ")])
+                        yield pd.DataFrame(records, columns=[c.split()[0] for c in RECORDS.split(", ")]).astype({"payload_length": "Int64"})
 
     return index.select("path", "offset", "length").mapInPandas(read, RECORDS)
 
