@@ -135,14 +135,17 @@ def append_lines(df: DataFrame, table: str, key: list[str], partition_cols: list
     buckets = line_buckets(spark, table)
     # Copies have one key, so they meet in its bucket and need no shuffle of their own.
     fresh = df.repartition(buckets, *key).distinct().withColumn("complete", F.col("price").isNotNull() & F.col("qty").isNotNull())
+    if not table_exists(spark, table):
+        # Of a line's versions the complete one stays.
+        row = F.struct(*[name for name in fresh.columns if name not in key])
+        best = fresh.groupBy(*key).agg(F.max_by(row, "complete").alias("row")).select(*key, "row.*")
+        _write_lines(best.select(*fresh.columns), table, parts, key, buckets)
+        return
     arrivals = f"{table}_arrivals_{uuid.uuid4().hex[:10]}"
     _write_lines(fresh, arrivals, parts, key, buckets)
     try:
         fresh = spark.table(arrivals)
         torn = fresh.where("NOT complete").join(fresh.where("complete").select(*key), key, "left_anti").dropDuplicates(key)
-        if not table_exists(spark, table):
-            _write_lines(fresh.where("complete").unionByName(torn.select(fresh.columns)).repartition(buckets, *key), table, parts, key, buckets)
-            return
         touched, columns = touched_partitions(fresh, partition_cols), spark.table(table).columns
         stored = spark.table(table).where(touched)
         new_lines(fresh, stored, key).select(*columns).write.insertInto(table, overwrite=False)
