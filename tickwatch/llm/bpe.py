@@ -21,16 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickwatch.llm.workers import prepare
+from tickwatch.llm.workers import Remembered, prepare
 
 # The vocabulary's splitting rule for texts of ASCII and Latin letters; the tokenizer's own splitter takes all others.
 _LATIN = "A-Za-zÀ-ÖØ-öø-ʯ"
 PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LATIN}]+| ?[0-9]+| ?[^\s{_LATIN}0-9]+|\s+(?!\S)|\s+")
 _OTHER = re.compile(rf"[^\t-\r -~{_LATIN}]")
 
-# Words and pairs remembered by a worker.
-REMEMBERED = 400_000
-
 # Texts handed back at once.
 ROWS = 200
 
@@ -42,19 +39,6 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)]
 
 
-class _Remembered(dict):
-    """A table filled on demand by ``make``."""
-
-    def __init__(self, make) -> None:
-        self.make = make
-
-    def __missing__(self, key):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[key] = self.make(key)
-        return value
-
-
 class BytePairs:
     """A byte-level vocabulary with its merges, read from a tokenizer's JSON text.
 
@@ -80,8 +64,8 @@ class BytePairs:
             self.automaton.add_word(t, (len(t) - 1, i))
         self.automaton.make_automaton()
         self.own_splitter = Tokenizer.from_str(model).pre_tokenizer
-        self.compatible = _Remembered(self._compatible)
-        self.words = _Remembered(self._word)
+        self.compatible = Remembered(self._compatible)
+        self.words = Remembered(self._word)
 
     def _compatible(self, pair: int) -> bool:
         """True when no merge joins the two tokens: their merges are undone, the latest first."""

@@ -17,13 +17,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickwatch.llm.bpe import byte_characters
-from tickwatch.llm.workers import prepare
+from tickwatch.llm.workers import Remembered, prepare
 
 END_ID = 1
 
-# Chunks remembered by a worker.
-REMEMBERED = 500_000
-
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
@@ -39,19 +36,6 @@ PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LATIN}]+|[0-9]|[^\s{_LATIN}0-9
 _OTHER = re.compile(r"[^\t-\r -~À-ÖØ-öø-ʯ]|<\|")
 
 
-class _Filled(dict):
-    """A table filled on demand by ``make``."""
-
-    def __init__(self, make) -> None:
-        self.make = make
-
-    def __missing__(self, key: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[key] = self.make(key)
-        return value
-
-
 class ChunkEncoder:
     """Encodes texts chunk by chunk, for a tokenizer that lower-cases, drops white space and splits at it.
 
@@ -63,7 +47,7 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.chunks, self.words = _Filled(self._chunk), _Filled(self._word)
+        self.chunks, self.words = Remembered(self._chunk), Remembered(self._word)
         self.shown = dict(enumerate(byte_characters()))
 
     def _word(self, word: str) -> bytes:
