@@ -15,7 +15,7 @@ from tickwatch.operators import alerts as al
 from tickwatch.operators import bars as br
 from tickwatch.operators import calendar as cal
 from tickwatch.operators import dimensions as dm
-from tickwatch.operators import prices
+from tickwatch.operators import prices, tape
 from tickwatch.operators.lines import normalise_clean_lines, typed_clean_lines
 from tickwatch.sources.tables import read_table
 
@@ -180,6 +180,12 @@ def minute_price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.minute_price_series(_on_trading_days(spark, tables_dir, trades), _master(spark, tables_dir))
 
 
+def consolidated_tape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trading day's trades of all streams in one order of time, with the instrument's running figures."""
+    trades = read_table(spark, tables_dir, "clean_ticks").where(F.col("msg_type") == "T")
+    return tape.consolidated_tape(_on_trading_days(spark, tables_dir, trades), _master(spark, tables_dir))
+
+
 def time_of_day_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed one-minute bars that surge against the instrument's usual trading at that time of the day."""
     ticks, past = (_on_trading_days(spark, tables_dir, read_table(spark, tables_dir, name)) for name in ("clean_ticks", "bar_log_ticks"))
