@@ -7,6 +7,7 @@
         --database NAME --location PATH [--width 1|5] [--merge-streams [--streams-per-day N]] [--once] [--csv]
     python -m tickwatch live --pieces DIR --checkpoint PATH --holidays FILE --master FILE --baseline FILE \\
         --database NAME --location PATH [--width 1|5 ...] [--once]
+    python -m tickwatch monitor --pieces DIR --checkpoint PATH --holidays FILE --database NAME --location PATH [--once]
     python -m tickwatch close-days --master FILE --baseline FILE --database NAME --location PATH
     python -m tickwatch compact --database NAME --location PATH
 
@@ -32,6 +33,7 @@ from tickwatch.sources.dimension_files import read_baseline_csv, read_holiday_cs
 from tickwatch.sources.dumps import day_glob, read_clean_dumps, read_raw_dumps
 from tickwatch.streaming import jobs as streaming
 from tickwatch.streaming import live
+from tickwatch.streaming.monitor import FeedMonitor, feed_windows
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -70,13 +72,19 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--width", type=int, nargs="+", default=[1, 5])
     follow.add_argument("--once", action="store_true", help="process what has arrived, then stop")
 
+    monitor = sub.add_parser("monitor", help="follow dump files that still grow: replica, and each file's lines, faults, delay and silence")
+    monitor.add_argument("--pieces", required=True, help="folder of Parquet files with the text added to each dump file")
+    monitor.add_argument("--checkpoint", required=True)
+    monitor.add_argument("--holidays", required=True)
+    monitor.add_argument("--once", action="store_true", help="process what has arrived, show the windows so far, then stop")
+
     close = sub.add_parser("close-days", help="restate the live job's days with late lines and their last minute")
     close.add_argument("--master", required=True)
     close.add_argument("--baseline", required=True)
 
     compact = sub.add_parser("compact", help="merge the small files of the live job's finished days")
 
-    for command in (watch, replicate, stream, follow, close, compact):
+    for command in (watch, replicate, stream, follow, monitor, close, compact):
         command.add_argument("--database", required=True)
         command.add_argument("--location", required=True)
         command.add_argument("--master-url", dest="spark_master")
@@ -129,6 +137,10 @@ def main(argv: list[str] | None = None) -> None:
         master, baseline = read_token_master_csv(spark, args.master), read_baseline_csv(spark, args.baseline)
         sink = live.LiveWatch(database, read_holiday_csv(spark, args.holidays), master, baseline, tuple(args.width))
         live.start_live_job(spark, args.pieces, args.checkpoint, sink, available_now=args.once).awaitTermination()
+    elif args.command == "monitor":
+        sink = FeedMonitor(database, read_holiday_csv(spark, args.holidays))
+        live.start_live_job(spark, args.pieces, args.checkpoint, sink, available_now=args.once).awaitTermination()
+        feed_windows(spark, database, so_far=True).orderBy("window_start", "source_file").show(truncate=False)
     elif args.command == "close-days":
         close_days(spark, database, read_token_master_csv(spark, args.master), read_baseline_csv(spark, args.baseline))
     elif args.command == "compact":

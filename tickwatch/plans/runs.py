@@ -20,6 +20,7 @@ from tickwatch.operators import calendar as cal
 from tickwatch.operators import dimensions as dm
 from tickwatch.operators import history as hs
 from tickwatch.operators import quality as qa
+from tickwatch.operators.dump_lines import clean_dump_lines
 from tickwatch.operators.lines import normalise_clean_lines, normalise_raw_lines
 from tickwatch.plans import jobs
 from tickwatch.plans.audits import EXPIRE_AS_OF, KEEP_DAYS, SNAPSHOT_DAY
@@ -27,9 +28,11 @@ from tickwatch.plans.day_close import close_days
 from tickwatch.schemas import ALERT_LOG_COLUMNS, BAR_COLUMNS, BAR_LOG_COLUMNS
 from tickwatch.session import fresh_dir, shared_dir
 from tickwatch.sinks import tables as tb
+from tickwatch.sinks.text_files import write_text_files
 from tickwatch.sinks.versions import DayView, publish_report
 from tickwatch.sources.tables import read_table, table_path
 from tickwatch.streaming import live
+from tickwatch.streaming.monitor import FeedMonitor, feed_windows
 
 
 def fresh_database(spark: SparkSession, job: str) -> str:
@@ -82,6 +85,20 @@ def replicate_and_cleanse(spark: SparkSession, tables_dir: str, keep_days: int =
     )
 
 
+def export_clean_dumps(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the cleansed lines of every trading day's dump files as headerless text files into ``folder``; returns the lines as exported.
+
+    The files have the layout that scripts outside Spark read, and replace those of an earlier run.
+    """
+    database = fresh_database(spark, "export")
+    raw = _t(spark, tables_dir, "raw_ticks").withColumn("trade_date", jobs.file_trade_date("source_file"))
+    days = cal.trading_days(cal.file_dates(raw), _t(spark, tables_dir, "holiday_list"))
+    tb.replace_table(clean_dump_lines(cal.on_trading_days(raw, days)), f"{database}.dump_lines")
+    lines = spark.table(f"{database}.dump_lines")
+    write_text_files(lines, folder or fresh_dir(spark, "clean-dumps"))
+    return lines
+
+
 def replica_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the raw lines to a partitioned replica; returns its contents."""
     database = fresh_database(spark, "replica")
@@ -201,6 +218,14 @@ def replicate_growing_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def live_feed_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow growing dump files and report on each, in five-minute windows: lines, faults, delay and silence."""
+    database = fresh_database(spark, "feed_monitor")
+    sink = FeedMonitor(database, _t(spark, tables_dir, "holiday_list"))
+    live.start_live_job(spark, _pieces(tables_dir), fresh_dir(spark, "live-checkpoint"), sink).awaitTermination()
+    return feed_windows(spark, database)
+
+
 def live_trade_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analyse dump files while they grow; returns the closed bars of both widths, marked as alerts and watchlist entries."""
     database = fresh_database(spark, "live_watch")
@@ -226,7 +251,9 @@ __all__ = [
     "daily_alert_snapshot",
     "end_of_day_close",
     "expire_raw_partitions",
+    "export_clean_dumps",
     "holiday_calendar",
+    "live_feed_monitor",
     "live_trade_watch",
     "load_token_master",
     "malformed_tick_rows",

@@ -50,10 +50,14 @@ class DumpReplicator:
     def table(self, name: str) -> str:
         return f"{self.database}.{name}"
 
+    def of_trading_days(self, pieces: DataFrame) -> DataFrame:
+        """Only the pieces of files of days on which the exchange trades."""
+        keyed = with_file_keys(pieces)
+        return cal.on_trading_days(keyed, cal.trading_days(cal.file_dates(keyed), self.holidays)).select(*pieces.columns)
+
     def __call__(self, pieces: DataFrame, batch_id: int) -> None:
         spark, ends = pieces.sparkSession, self.table("file_ends")
-        pieces = with_file_keys(pieces.select("source_file", "piece_no", "piece"))
-        pieces = cal.on_trading_days(pieces, cal.trading_days(cal.file_dates(pieces), self.holidays)).select("source_file", "piece_no", "piece")
+        pieces = self.of_trading_days(pieces.select("source_file", "piece_no", "piece"))
         if tb.table_exists(spark, ends):
             before = spark.table(ends).where(F.col("batch_id") == batch_id - 1).select(*END_COLUMNS)
         else:
