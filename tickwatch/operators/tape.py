@@ -60,13 +60,13 @@ def _with_running_values(trades: DataFrame) -> DataFrame:
     })
 
 
-def _with_position(trades: DataFrame) -> DataFrame:
-    """Add each trade's place among all trades of the day."""
+def _with_position(rows: DataFrame, trades: DataFrame) -> DataFrame:
+    """Add each row's place among all ``trades`` of the day; ``rows`` are the same trades with more columns."""
     seconds = trades.groupBy(*SECOND).agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("trade_date").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
     before = seconds.select(*SECOND, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     inside = F.row_number().over(Window.partitionBy(*SECOND).orderBy(*TAPE_ORDER))
-    return trades.withColumn("inside", inside).join(before, SECOND).withColumn("position", F.col("before") + F.col("inside"))
+    return rows.withColumn("inside", inside).join(before, SECOND).withColumn("position", F.col("before") + F.col("inside"))
 
 
 def consolidated_tape(ticks: DataFrame, master: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def consolidated_tape(ticks: DataFrame, master: DataFrame) -> DataFrame:
     trades = join_dimension(trades, usable_token_master(master).select("token", "symbol"), "token")
     trades = trades.select("trade_date", "stream_id", "seq", "ts", "token", "symbol", "price", "qty")
     trades = trades.withColumns({"second": F.unix_seconds("ts"), "minute": F.floor(F.unix_seconds("ts") / 60)})
-    return _with_position(_with_running_values(trades)).select(
+    return _with_position(_with_running_values(trades), trades).select(
         "trade_date", "position", "stream_id", "seq", "ts", "token", "symbol", "price", "qty", "direction",
         "day_qty", floor_div("day_turnover", "day_qty").alias("day_price"),
     )
