@@ -69,6 +69,15 @@ def test_appending_moves_no_stored_lines(spark):
     assert "Join" in plan and "Exchange" not in plan
 
 
+def test_a_larger_first_write_gets_more_buckets(spark, monkeypatch):
+    monkeypatch.setattr(tb, "LINES_PER_BUCKET", 10)
+    table = f"{fresh_database(spark, 'test_more_buckets')}.lines"
+    lines = spark.range(200).selectExpr("'DUMP_20240102_073001.DAT' AS source_file", "id AS src_seq", "id AS price", "id AS qty", "1 AS stream_id")
+    tb.append_lines(lines.union(lines), table, ["source_file", "src_seq"], ["stream_id"])
+    assert tb.line_buckets(spark, table) == 40
+    assert sorted(r.src_seq for r in spark.table(table).collect()) == list(range(200))
+
+
 def test_points_are_looked_up_in_ranges(spark):
     random = Random(3)
     points = [("ab"[random.random() < 0.2], random.randint(0, 300)) for _ in range(200)]
