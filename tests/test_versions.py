@@ -80,3 +80,12 @@ def test_reports_switch_at_once(spark, monkeypatch):
     assert spark.table(name).count() == 3
     assert versions.publish_report(report(5), name).count() == 5 and reading.count() == 3
     assert versions.publish_report(report(0), name).count() == 0
+
+
+def test_many_small_partitions_are_written_by_all_tasks(spark):
+    table = f"{fresh_database(spark, 'test_small')}.bars"
+    rows = spark.range(600).selectExpr("id AS price", "id % 60 AS batch_id")
+    tb.overwrite_partitions(rows, table, ["batch_id"], small=True)
+    files = [row[0] for row in spark.table(table).select(F.input_file_name()).distinct().collect()]
+    assert len(files) == 60 and len({name.rsplit("/", 1)[1][:10] for name in files}) > 1
+    assert rows_of(spark.table(table)) == rows_of(rows)
