@@ -12,7 +12,7 @@ import pytest
 from tickwatch.operators.dimensions import usable_token_master
 from tickwatch.operators.lines import normalise_clean_lines
 from tickwatch.plans.runs import fresh_database
-from tickwatch.session import shared_dir
+from tickwatch.session import planned_by_size, setting, shared_dir
 from tickwatch.streaming import jobs as sj
 
 from test_cases import CLEAN, FILE, BOOK_LINES
@@ -188,3 +188,10 @@ def test_stream_alerts_once_under_replay(spark):
     sink(normalise_clean_lines(spark.createDataFrame([(*r, FILE) for r in rows], CLEAN)), alerts[0].batch_id)
     assert spark.table(f"{database}.alert_log").count() == 1
     assert spark.table(f"{database}.alert_snapshot").count() == 1
+
+
+def test_a_batch_is_planned_by_its_size_and_the_stream_is_not(spark):
+    key, seen = "spark.sql.adaptive.enabled", []
+    with setting(spark, key, "false"):
+        planned_by_size(lambda batch, batch_id: seen.append((batch_id, batch.sparkSession.conf.get(key))))(spark.range(1), 7)
+        assert seen == [(7, "true")] and spark.conf.get(key) == "false"

@@ -23,7 +23,7 @@ from tickwatch.operators.joins import join_dimension
 from tickwatch.operators.lines import with_file_keys
 from tickwatch.operators.pieces import first_lines, parse_raw_lines, split_pieces
 from tickwatch.plans import jobs
-from tickwatch.session import require_utc
+from tickwatch.session import planned_by_size, require_utc
 from tickwatch.sinks import tables as tb
 from tickwatch.streaming.open_bars import advance_bars
 
@@ -167,6 +167,6 @@ def start_live_job(
     reader = spark.readStream.schema(PIECE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    writer = reader.parquet(pieces_path).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+    writer = reader.parquet(pieces_path).writeStream.foreachBatch(planned_by_size(sink)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
