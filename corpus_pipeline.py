@@ -81,7 +81,8 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     given = F.sha2(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 256)
     # The digest of the text travels with the id, as ids need not be unique in a mixture.
-    encoded = queries.documents_with_ids(spark, docs.withColumn("doc_id", F.struct("doc_id", given.alias("given_sha256"))))
+    known = docs.withColumn("doc_id", F.struct("doc_id", given.alias("given_sha256")))
+    encoded = queries.documents_with_ids(spark, known, fresh_dir(spark, "token-ids"))
     same = F.col("doc_id.given_sha256") == F.col("decoded_sha256")
     return encoded.withColumn("same_text", same).withColumn("doc_id", F.col("doc_id.doc_id"))
 

@@ -48,3 +48,9 @@ def test_the_mixture_comes_with_its_token_ids(spark, vocabularies):
     assert sorted(r.doc_id for r in found) == [1, 1, 2, 3] and all(r.same_text for r in found)
     for row in found:
         assert np.frombuffer(row.token_ids, dtype="<u4").tolist() == library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+
+
+def test_tokens_are_encoded_and_decoded_by_one_worker_at_a_time(spark, vocabularies):
+    docs = spark.createDataFrame([(1, sentence(1), "xa", "s")], DOCUMENT)
+    plan = corpus_pipeline.tokens(spark, docs, "")._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("MapInArrow") == 1

@@ -101,10 +101,18 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest.nearest_vectors(spark, _table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
-def documents_with_ids(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The token ids of each document and their number, with digests of the ids and of the text decoded from them."""
+def documents_with_ids(spark: SparkSession, documents: DataFrame, folder: str | None = None) -> DataFrame:
+    """The token ids of each document and their number, with digests of the ids and of the text decoded from them.
+
+    With a new ``folder`` the ids are stored there before they are decoded.  A task then needs one Python worker at a time, not one that
+    encodes and one that decodes, which takes less memory.
+    """
     path = tokenizer_file("byte_bpe_50k.json")
-    decoded = bpe.decode_ids(spark, bpe.encode_texts(spark, documents, path), path)
+    encoded = bpe.encode_texts(spark, documents, path)
+    if folder:
+        encoded.write.parquet(folder)
+        encoded = spark.read.parquet(folder)
+    decoded = bpe.decode_ids(spark, encoded, path)
     return decoded.select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"), "token_ids",
