@@ -195,3 +195,17 @@ def test_a_batch_is_planned_by_its_size_and_the_stream_is_not(spark):
     with setting(spark, key, "false"):
         planned_by_size(lambda batch, batch_id: seen.append((batch_id, batch.sparkSession.conf.get(key))))(spark.range(1), 7)
         assert seen == [(7, "true")] and spark.conf.get(key) == "false"
+
+
+def test_state_lies_on_disk_in_few_partitions(spark, master, tmp_path):
+    landing = str(tmp_path / "landing")
+    rows = [(*r, FILE) for r in BOOK_LINES]
+    spark.createDataFrame(rows, CLEAN).write.parquet(landing)
+    sink = sj.BarBatchSink(fresh_database(spark, "test_state"), master)
+    with setting(spark, "spark.sql.shuffle.partitions", "40"):
+        query = sj.start_bar_stream(spark, landing, str(tmp_path / "checkpoint"), sink)
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    state = query.recentProgress[0]["stateOperators"][0]
+    assert state["numShufflePartitions"] == max(8, 2 * spark.sparkContext.defaultParallelism)
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
