@@ -10,6 +10,7 @@ import uuid
 import pytest
 
 from tickwatch.operators.dimensions import usable_token_master
+from tickwatch.operators.lateness import file_minutes, with_newest_bucket
 from tickwatch.operators.lines import normalise_clean_lines
 from tickwatch.plans.runs import fresh_database
 from tickwatch.session import planned_by_size, setting, shared_dir
@@ -209,3 +210,19 @@ def test_state_lies_on_disk_in_few_partitions(spark, master, tmp_path):
     state = query.recentProgress[0]["stateOperators"][0]
     assert state["numShufflePartitions"] == max(8, 2 * spark.sparkContext.defaultParallelism)
     assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+
+
+def test_beginnings_of_minutes_tell_the_late_lines(spark):
+    # Minutes of made-up lines, in the order of their numbers; two files, one of them with an earlier clock.
+    minutes = {"a": [3, 1, 3, 5, 4, 2, 5, 6, 1], "b": [2, 2, 1, 4, 3, 4]}
+    at = lambda minute: dt.datetime(2020, 10, 30, 9, minute)
+    rows = [(dt.date(2020, 10, 30), name, seq, at(m)) for name, values in minutes.items() for seq, m in enumerate(values)]
+    lines = spark.createDataFrame(rows, "trade_date date, source_file string, seq long, bucket timestamp")
+    clocks = spark.createDataFrame([("b", at(3))], "source_file string, clock timestamp")
+    begun = file_minutes(lines, "seq", clocks)
+    late = lines.join(begun.select("source_file", "bucket", "late_after"), ["source_file", "bucket"]).where("seq > late_after")
+    found = {(r.source_file, r.seq) for r in late.collect()}
+    first = {"a": 0, "b": 3}
+    assert found == {(name, i) for name, v in minutes.items() for i, m in enumerate(v) if m < max([first[name], *v[:i]])}
+    newest = {(r.source_file, r.seq): r.newest_bucket.minute for r in with_newest_bucket(late.drop("late_after"), begun).collect() if r.source_file == "a"}
+    assert newest == {("a", i): max(minutes["a"][:i]) for name, i in found if name == "a"}
