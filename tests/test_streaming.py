@@ -15,6 +15,7 @@ from tickwatch.operators.lines import normalise_clean_lines
 from tickwatch.plans.runs import fresh_database
 from tickwatch.session import planned_by_size, setting, shared_dir
 from tickwatch.streaming import jobs as sj
+from tickwatch.streaming.open_bars import advance_bars
 
 from test_cases import CLEAN, FILE, BOOK_LINES
 
@@ -212,6 +213,21 @@ def test_state_lies_on_disk_in_few_partitions(spark, master, tmp_path):
     assert any(name.startswith("rocksdb") for name in state["customMetrics"])
 
 
+def test_a_batch_without_lines_reads_no_state(spark, master, tmp_path, monkeypatch):
+    plans = []
+
+    def advance(ticks, *args, **options):
+        plans.append(ticks._jdf.queryExecution().optimizedPlan().toString())
+        return advance_bars(ticks, *args, **options)
+
+    monkeypatch.setattr(sj, "advance_bars", advance)
+    database = fresh_database(spark, "test_no_lines")
+    land(spark, str(tmp_path / "landing"), BOOK_LINES)
+    sj.start_bar_stream(spark, str(tmp_path / "landing"), str(tmp_path / "checkpoint"), sj.BarBatchSink(database, master)).awaitTermination()
+    assert [plan.startswith("LocalRelation <empty>") for plan in plans] == [False, True]
+    assert history(spark, database) == {1: EXPECTED}
+
+
 def test_beginnings_of_minutes_tell_the_late_lines(spark):
     # Minutes of made-up lines, in the order of their numbers; two files, one of them with an earlier clock.
     minutes = {"a": [3, 1, 3, 5, 4, 2, 5, 6, 1], "b": [2, 2, 1, 4, 3, 4]}
